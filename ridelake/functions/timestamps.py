@@ -68,3 +68,22 @@ def on_day(ts: Column | str, day: str | dt.date) -> Column:
     start, end = day_bounds(day)
     ts = _col(ts)
     return (ts >= start) & (ts < end)
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def wall_time_as_instant(ts: Column | str) -> Column:
+    """A zone-less time as the instant with the same wall time in UTC.
+
+    Watermarks need an instant (``timestamp``) column; converting through
+    epoch microseconds keeps the result independent of the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_as_wall_time(ts: Column | str) -> Column:
+    """Inverse of :func:`wall_time_as_instant`: the UTC wall time, without zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))
