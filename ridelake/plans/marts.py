@@ -30,6 +30,13 @@ MART_COLUMNS = [
 ]
 
 
+MART_SCHEMA = ", ".join(
+    ["revenue_zone string", "revenue_month timestamp_ntz", "service_type string"]
+    + [f"revenue_monthly_{name} decimal(38,9)" for name in REVENUE_SUMS]
+    + ["total_monthly_trips bigint", "avg_montly_passenger_count double",
+       "avg_montly_trip_distance double"])
+
+
 def _mean(column: str):
     # Exact sum divided by the count of non-NULL values; NULL when none.
     return F.try_divide(F.sum(column).cast("double"), F.count(column).cast("double"))

@@ -113,6 +113,18 @@ def stg_fhv_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("stg_fhv_trips")
 
 
+def trial_run(staged: DataFrame, n: int = 100, enabled: bool = True) -> DataFrame:
+    """A trial run: at most ``n`` staged rows when enabled, else the whole model."""
+    return staged.limit(n) if enabled else staged
+
+
+def stg_trips_trial_run(spark: SparkSession, tables_dir: str, n: int = 100,
+                        enabled: bool = True) -> DataFrame:
+    """Green staging in trial mode: only ``n`` staged rows (which ones is open)."""
+    staged = stage_trips(tables.read_table(spark, tables_dir, GREEN.table), GREEN)
+    return trial_run(staged, n, enabled)
+
+
 # Reference SQL (DuckDB) for the staging models, over the raw tables as views.
 
 def _staged_trips_sql(table: str, prefix: str, has_trip_type: bool, tie_break: list[str]) -> str:
