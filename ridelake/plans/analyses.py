@@ -21,8 +21,10 @@ from ridelake.functions import (
     on_day,
     parse_time_text,
 )
-from ridelake.operators.joins import bounded_broadcast
+from ridelake.functions.numbers import whole_number
+from ridelake.operators.joins import attach_role, bounded_broadcast
 from ridelake.operators.topk import top_k
+from ridelake.sources.catalog import sql_over_view
 
 # Default parameters of the analyses.
 DEFAULT_HVFHV_DAY = "2021-06-15"
@@ -56,9 +58,18 @@ def count_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_trips_on_day(spark: SparkSession, tables_dir: str,
                        day: str = DEFAULT_HVFHV_DAY) -> DataFrame:
-    """High-volume trips picked up on one calendar day."""
-    hv = _read(spark, tables_dir, tables.HVFHV)
-    return hv.where(on_day("pickup_datetime", day)).agg(F.count(F.lit(1)).alias("trips"))
+    """High-volume trips picked up on one calendar day, in SQL over a named view.
+
+    The day is compared as a [midnight, next midnight) range on the raw
+    column, so the predicate reaches the Parquet scan.
+    """
+    start = dt.date.fromisoformat(day)
+    end = start + dt.timedelta(days=1)
+    return sql_over_view(
+        spark, _read(spark, tables_dir, tables.HVFHV), "hvfhv_trips_view",
+        f"SELECT count(*) AS trips FROM hvfhv_trips_view "
+        f"WHERE pickup_datetime >= TIMESTAMP_NTZ '{start} 00:00:00' "
+        f"AND pickup_datetime < TIMESTAMP_NTZ '{end} 00:00:00'")
 
 
 def count_by_passengers(spark: SparkSession, tables_dir: str,
@@ -216,6 +227,37 @@ def top_pickup_zones(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     return top_k(per_name, k, [F.col("trips").desc(), F.col("pickup_zone").asc()])
 
 
+def numeric_zone_ids(lookup: DataFrame) -> DataFrame:
+    """The lookup with LocationID as a number, whether it arrived as int or text."""
+    return lookup.withColumn("LocationID", whole_number(F.col("LocationID").cast("string")))
+
+
+def denormalize_trip_zones(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Replace pickup and drop-off ids by zone and borough names (Unknown kept).
+
+    A trip stays, exactly once, only when both ids match a lookup row; both
+    roles are broadcast joins against the size-checked lookup.
+    """
+    zones = bounded_broadcast(numeric_zone_ids(lookup), name="zone lookup")
+    with_pickup = attach_role(trips, zones, "PULocationID", "LocationID",
+                              {"Zone": "PUzone", "Borough": "PUBorough"})
+    both = attach_role(with_pickup, zones, "DOLocationID", "LocationID",
+                       {"Zone": "DOzone", "Borough": "DOBorough"})
+    return both.drop("PULocationID", "DOLocationID")
+
+
+def denormalize_zones(spark: SparkSession, tables_dir: str, target: str | None = None
+                      ) -> DataFrame:
+    """High-volume trips with zone names at both ends, written as Parquet and read back."""
+    from ridelake.session import work_dir
+
+    out = denormalize_trip_zones(_read(spark, tables_dir, tables.HVFHV),
+                                 _read(spark, tables_dir, tables.ZONES))
+    target = target or work_dir(spark, "hvfhv-zones")
+    out.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # ---------------------------------------------------------------- durations
 
 def with_duration(hv: DataFrame) -> DataFrame:
@@ -322,6 +364,14 @@ FROM hvfhv_trips t JOIN zone_lookup z ON t.PULocationID = z.LocationID
 WHERE z.Zone IS NOT NULL
 GROUP BY z.Zone ORDER BY trips DESC, pickup_zone ASC LIMIT 5"""
 
+DENORMALIZE_ZONES_SQL = """
+SELECT t.hvfhs_license_num, t.dispatching_base_num, t.pickup_datetime, t.dropoff_datetime,
+  t.SR_Flag, t.source_file, pz.Zone AS PUzone, pz.Borough AS PUBorough,
+  dz.Zone AS DOzone, dz.Borough AS DOBorough
+FROM hvfhv_trips t
+JOIN zone_lookup pz ON t.PULocationID = pz.LocationID
+JOIN zone_lookup dz ON t.DOLocationID = dz.LocationID"""
+
 TRIP_DURATION_SQL = """
 SELECT pickup_datetime, dropoff_datetime,
   CAST(date_diff('second', pickup_datetime, dropoff_datetime) AS BIGINT) AS duration_seconds,

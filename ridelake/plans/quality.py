@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelake import tables
 from ridelake.operators.checks import orphan_values, repeated_values, unaccepted_values
+from ridelake.operators.joins import bounded_broadcast
 from ridelake.plans.services import GREEN, YELLOW
 from ridelake.plans.staging import STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL, stage_trips
 from ridelake.plans.zones import build_dim_zones
@@ -38,16 +39,18 @@ DECLARED_TESTS = {
 }
 
 
-def _staged_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Both staging models, kept in executor memory/disk for the several tests.
+def _staged_models(spark: SparkSession, tables_dir: str,
+                   persist: bool = False) -> dict[str, DataFrame]:
+    """Both staging models; with ``persist`` kept in executor memory/disk.
 
-    ``persist`` (unlike a local checkpoint) keeps the lineage, so a lost
-    executor's blocks are simply recomputed.
+    Persisting pays off when several tests read a model.  ``persist`` (unlike
+    a local checkpoint) keeps the lineage, so a lost executor's blocks are
+    simply recomputed.
     """
     out = {}
     for service in (GREEN, YELLOW):
         staged = stage_trips(tables.read_table(spark, tables_dir, service.table), service)
-        out[service.stage_view] = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        out[service.stage_view] = staged.persist(StorageLevel.MEMORY_AND_DISK) if persist else staged
     return out
 
 
@@ -93,30 +96,53 @@ def payment_type_failures(models: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _model_failures(df: DataFrame, zone_ids: DataFrame) -> DataFrame:
+    """Failure counts of one model's five declared tests, in two passes.
+
+    One pass counts NULL keys, orphan ids (broadcast lookups of the zone ids,
+    no shuffle of the trips) and distinct unaccepted payment types; the other
+    counts repeated keys.  The result has one row per test.
+    """
+    ids = bounded_broadcast(zone_ids.select(F.col("locationid").alias("__id")).distinct(),
+                            name="zone ids")
+    pu = ids.select(F.col("__id").alias("__pu"))
+    do = ids.select(F.col("__id").alias("__do"))
+    flagged = (df.join(pu, df["pickup_locationid"] == pu["__pu"], "left")
+                 .join(do, df["dropoff_locationid"] == do["__do"], "left"))
+    bad_payment = F.when(~F.col("payment_type").isin(ACCEPTED_PAYMENT_TYPES), F.col("payment_type"))
+    row_level = flagged.agg(
+        F.count_if(F.col("tripid").isNull()).alias("not_null"),
+        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("__pu").isNull())
+         .alias("pickup_relationships"),
+        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("__do").isNull())
+         .alias("dropoff_relationships"),
+        F.count_distinct(bad_payment).alias("accepted_values"))
+    unique = repeated_values(df, "tripid").agg(F.count(F.lit(1)).alias("n"))
+    per_test = row_level.select(F.expr(
+        "stack(4, 'tripid', 'not_null', not_null, "
+        "'pickup_locationid', 'relationships', pickup_relationships, "
+        "'dropoff_locationid', 'relationships', dropoff_relationships, "
+        "'payment_type', 'accepted_values', accepted_values) AS (column, test, failures)"))
+    return per_test.unionByName(
+        unique.select(F.lit("tripid").alias("column"), F.lit("unique").alias("test"),
+                      F.col("n").alias("failures")))
+
+
 def run_data_tests(green_staged: DataFrame, yellow_staged: DataFrame,
                    dim_zones: DataFrame) -> DataFrame:
     """One graded verdict per declared test (ten rows)."""
     models = {"stg_green_trips": green_staged, "stg_yellow_trips": yellow_staged}
-    zone_ids = dim_zones.select("locationid")
+    severities = F.create_map(*[x for (m, c, t), sev in DECLARED_TESTS.items()
+                                for x in (F.lit(f"{m}|{c}|{t}"), F.lit(sev))])
     verdicts = None
-    for (model, column, test), severity in DECLARED_TESTS.items():
-        df = models[model]
-        if test == "unique":
-            failures = repeated_values(df, column).agg(F.count(F.lit(1)).alias("failures"))
-        elif test == "not_null":
-            failures = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-        elif test == "relationships":
-            failures = orphan_values(df, column, zone_ids, "locationid").agg(
-                F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"))
-        else:
-            failures = unaccepted_values(df, column, ACCEPTED_PAYMENT_TYPES).agg(
-                F.count(F.lit(1)).alias("failures"))
-        row = failures.select(
-            F.lit(model).alias("model"), F.lit(column).alias("column"), F.lit(test).alias("test"),
-            F.lit(severity).alias("severity"), F.col("failures").cast("bigint").alias("failures"),
-            F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit(severity)).alias("status"))
-        verdicts = row if verdicts is None else verdicts.unionByName(row)
-    return verdicts
+    for model, df in models.items():
+        part = _model_failures(df, dim_zones).withColumn("model", F.lit(model))
+        verdicts = part if verdicts is None else verdicts.unionByName(part)
+    severity = severities[F.concat_ws("|", "model", "column", "test")]
+    return verdicts.select(
+        "model", "column", "test", severity.alias("severity"),
+        F.col("failures").cast("bigint").alias("failures"),
+        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(severity).alias("status"))
 
 
 def check_unique_tripid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +168,7 @@ def check_accepted_payment_types(spark: SparkSession, tables_dir: str) -> DataFr
 
 def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten declared tests graded as pass, warn or error."""
-    models = _staged_models(spark, tables_dir)
+    models = _staged_models(spark, tables_dir, persist=True)
     dim = build_dim_zones(tables.read_table(spark, tables_dir, tables.ZONES))
     return run_data_tests(models["stg_green_trips"], models["stg_yellow_trips"], dim)
 

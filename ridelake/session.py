@@ -24,7 +24,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.compression.codec": "gzip",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
