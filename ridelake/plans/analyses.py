@@ -258,6 +258,30 @@ def denormalize_zones(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
+def base_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dispatching base and pickup month: for-hire trips, shared-ride trips,
+    trips with both zones known and distinct affiliated bases.
+
+    Base numbers are heavily skewed (a few bases dispatch most trips); every
+    measure is computed by partial aggregation on each map task first, so a
+    hot base never concentrates its rows in one task.  Trips with unreadable
+    pickup text fall in a NULL month.
+    """
+    from ridelake.functions import month_start
+
+    fhv = _read(spark, tables_dir, tables.FHV)
+    typed = fhv.select(
+        "dispatching_base_num", "Affiliated_base_number",
+        month_start(parse_time_text("pickup_datetime")).alias("pickup_month"),
+        whole_number("SR_Flag").alias("sr_flag"),
+        whole_number("PUlocationID").alias("pu"), whole_number("DOlocationID").alias("do"))
+    return typed.groupBy("dispatching_base_num", "pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("sr_flag") == 1).alias("shared_trips"),
+        F.count_if(F.col("pu").isNotNull() & F.col("do").isNotNull()).alias("located_trips"),
+        F.count_distinct("Affiliated_base_number").alias("affiliated_bases"))
+
+
 # ---------------------------------------------------------------- durations
 
 def with_duration(hv: DataFrame) -> DataFrame:
@@ -372,6 +396,22 @@ FROM hvfhv_trips t
 JOIN zone_lookup pz ON t.PULocationID = pz.LocationID
 JOIN zone_lookup dz ON t.DOLocationID = dz.LocationID"""
 
+BASE_MONTHLY_ACTIVITY_SQL = """
+WITH s AS (
+  SELECT dispatching_base_num, Affiliated_base_number,
+    CASE WHEN regexp_full_match(pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(pickup_datetime AS TIMESTAMP) END AS pickup,
+    CASE WHEN regexp_full_match(trim(SR_Flag), '[+-]?[0-9]+(\\.0+)?')
+         THEN TRY_CAST(regexp_extract(trim(SR_Flag), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS sr,
+    regexp_full_match(trim(PUlocationID), '[+-]?[0-9]+(\\.0+)?') AS pu_ok,
+    regexp_full_match(trim(DOlocationID), '[+-]?[0-9]+(\\.0+)?') AS do_ok
+  FROM fhv_trips)
+SELECT dispatching_base_num, CAST(date_trunc('month', pickup) AS TIMESTAMP) AS pickup_month,
+  count(*) AS trips, count(*) FILTER (WHERE sr = 1) AS shared_trips,
+  count(*) FILTER (WHERE pu_ok AND do_ok) AS located_trips,
+  count(DISTINCT Affiliated_base_number) AS affiliated_bases
+FROM s GROUP BY 1, 2"""
+
 TRIP_DURATION_SQL = """
 SELECT pickup_datetime, dropoff_datetime,
   CAST(date_diff('second', pickup_datetime, dropoff_datetime) AS BIGINT) AS duration_seconds,

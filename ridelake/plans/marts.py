@@ -73,3 +73,34 @@ SELECT pickup_zone AS revenue_zone,
   CAST(sum(trip_distance) AS DOUBLE) / NULLIF(count(trip_distance), 0) AS avg_montly_trip_distance
 FROM fact
 GROUP BY 1, 2, 3"""
+
+
+# ---------------------------------------------------------------- borough flows
+
+FLOW_KEYS = ["revenue_month", "service_type", "pickup_borough", "dropoff_borough"]
+
+
+def build_zone_pair_flows(fact_trips: DataFrame) -> DataFrame:
+    """Monthly trips and revenue per (service, pickup borough, drop-off borough).
+
+    A companion of the revenue mart that shows where trips go, not only where
+    they start.  Sums stay exact decimals; the aggregate runs partially on
+    every map task, so only one row per group and task is shuffled.
+    """
+    grouped = fact_trips.groupBy(month_start("pickup_datetime").alias("revenue_month"),
+                                 "service_type", "pickup_borough", "dropoff_borough")
+    return grouped.agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("tip_amount").alias("tip_amount"),
+        _mean("trip_distance").alias("avg_trip_distance"),
+    ).select(*FLOW_KEYS, "trips", "total_amount", "tip_amount", "avg_trip_distance")
+
+
+ZONE_PAIR_FLOWS_SQL = f"""
+WITH fact AS ({FACT_TRIPS_SQL})
+SELECT CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month, service_type,
+  pickup_borough, dropoff_borough, count(*) AS trips, sum(total_amount) AS total_amount,
+  sum(tip_amount) AS tip_amount,
+  CAST(sum(trip_distance) AS DOUBLE) / NULLIF(count(trip_distance), 0) AS avg_trip_distance
+FROM fact GROUP BY 1, 2, 3, 4"""

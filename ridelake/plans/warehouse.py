@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import tables
 from ridelake.plans.facts import build_fact_fhv_trips, build_fact_trips
-from ridelake.plans.marts import build_monthly_zone_revenue
+from ridelake.plans.marts import build_monthly_zone_revenue, build_zone_pair_flows
 from ridelake.plans.services import GREEN, YELLOW
 from ridelake.plans.staging import stage_fhv, stage_trips
 from ridelake.plans.zones import build_dim_zones
@@ -120,6 +120,8 @@ def _published_model(spark: SparkSession, tables_dir: str, name: str) -> DataFra
         return wh.publish_table(fact, name)
     if name == "monthly_zone_revenue":
         return wh.publish_table(build_monthly_zone_revenue(fact), name)
+    if name == "zone_pair_flows":
+        return wh.publish_table(build_zone_pair_flows(fact), name)
     raise ValueError(f"not a core model: {name}")
 
 
@@ -141,3 +143,8 @@ def fact_fhv_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly revenue mart, written as the table ``monthly_zone_revenue``."""
     return _published_model(spark, tables_dir, "monthly_zone_revenue")
+
+
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly borough-to-borough trips and revenue, written as the table ``zone_pair_flows``."""
+    return _published_model(spark, tables_dir, "zone_pair_flows")

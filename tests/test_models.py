@@ -21,6 +21,7 @@ MODELS = [
     (warehouse.fact_trips, facts.FACT_TRIPS_SQL),
     (warehouse.fact_fhv_trips, facts.FACT_FHV_TRIPS_SQL),
     (warehouse.monthly_zone_revenue, marts.MONTHLY_ZONE_REVENUE_SQL),
+    (warehouse.zone_pair_flows, marts.ZONE_PAIR_FLOWS_SQL),
 ]
 
 
