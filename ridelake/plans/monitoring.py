@@ -81,27 +81,39 @@ LATE_FILE_SOURCES = [
 
 
 def file_month(source_file) -> F.Column:
-    """First instant of the yyyy-MM month named in a monthly file name."""
+    """First instant of the yyyy-MM month named in a monthly file name (NULL if none)."""
     ym = F.regexp_extract(source_file, r"([0-9]{4}-[0-9]{2})", 1)
-    return F.to_timestamp_ntz(F.concat(ym, F.lit("-01 00:00:00")))
+    return F.concat(ym, F.lit("-01 00:00:00")).try_cast("timestamp_ntz")
 
 
 def late_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly source file: rows, rows picked up outside the file's month,
-    and the pickup range."""
+    and the pickup range.
+
+    Rows are first reduced to one row per (file, pickup month) on every map
+    task; the file's own month is then read from the file name once per such
+    group instead of once per trip.
+    """
     out = None
     for label, name, pickup in LATE_FILE_SOURCES:
         df = tables.read_table(spark, tables_dir, name).select(
             F.lit(label).alias("service_type"), "source_file", F.col(pickup).alias("pickup"))
         out = df if out is None else out.unionByName(df)
-    per_file = out.groupBy("service_type", "source_file").agg(
+    per_month = out.groupBy("service_type", "source_file",
+                            month_start("pickup").alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(month_start("pickup") != file_month(F.col("source_file"))).alias("off_month_rows"),
         F.min("pickup").alias("earliest_pickup"),
         F.max("pickup").alias("latest_pickup"))
-    return per_file.select("service_type", "source_file",
-                           file_month(F.col("source_file")).alias("file_month"),
-                           "rows", "off_month_rows", "earliest_pickup", "latest_pickup")
+    labelled = per_month.withColumn("file_month", file_month(F.col("source_file")))
+    off_month = F.when(~F.col("pickup_month").eqNullSafe(F.col("file_month"))
+                       & F.col("pickup_month").isNotNull(), F.col("rows"))
+    return labelled.groupBy("service_type", "source_file", "file_month").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(off_month), F.lit(0)).cast("bigint").alias("off_month_rows"),
+        F.min("earliest_pickup").alias("earliest_pickup"),
+        F.max("latest_pickup").alias("latest_pickup"),
+    ).select("service_type", "source_file", "file_month", "rows", "off_month_rows",
+             "earliest_pickup", "latest_pickup")
 
 
 # Reference SQL (DuckDB).

@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import tables
@@ -47,8 +48,15 @@ class BuiltModels:
     models: dict[str, DataFrame]
 
 
-def build_models(spark: SparkSession, tables_dir: str, warehouse_root: str) -> BuiltModels:
-    """Publish every model; each one is built only from models already published."""
+def build_models(spark: SparkSession, tables_dir: str, warehouse_root: str,
+                 keep_staging: bool = False) -> BuiltModels:
+    """Publish every model; each one is built only from models already published.
+
+    With ``keep_staging`` the staging views are also persisted (memory and
+    disk) so that the core models, the size report and the data tests all
+    reuse one computation of each; the caller unpersists them when done.
+    Persisting keeps lineage, so lost executor blocks are recomputed.
+    """
     wh = Warehouse(spark, warehouse_root)
 
     def read(name: str) -> DataFrame:
@@ -57,6 +65,8 @@ def build_models(spark: SparkSession, tables_dir: str, warehouse_root: str) -> B
     m: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
+        if keep_staging and MODEL_MATERIALIZATION[name] == "view":
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
         m[name] = wh.publish(df, name, MODEL_MATERIALIZATION[name])
         return m[name]
 
@@ -89,11 +99,16 @@ def build_warehouse_models(spark: SparkSession, tables_dir: str,
     from ridelake.plans.quality import run_data_tests
 
     root = warehouse_root or work_dir(spark, "warehouse")
-    built = build_models(spark, tables_dir, root)
-    report = model_size_report(spark, built)
-    tests = run_data_tests(built.models["stg_green_trips"], built.models["stg_yellow_trips"],
-                           built.models["dim_zones"])
-    published = built.warehouse.publish_table(tests, "data_test_report")
+    built = build_models(spark, tables_dir, root, keep_staging=True)
+    try:
+        report = model_size_report(spark, built)
+        tests = run_data_tests(built.models["stg_green_trips"],
+                               built.models["stg_yellow_trips"], built.models["dim_zones"])
+        published = built.warehouse.publish_table(tests, "data_test_report")
+    finally:
+        for name, materialized in MODEL_MATERIALIZATION.items():
+            if materialized == "view":
+                built.models[name].unpersist()
     failed = published.where("status = 'error'").limit(1).count() > 0
     if failed:
         log.warning("data tests: at least one error verdict; the build run is marked failed")
