@@ -32,9 +32,28 @@ def parse_time_text(text: Column | str, strict: bool = False) -> Column:
     ).otherwise(parsed)
 
 
+def wall_epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less time, by its fields.
+
+    Built from the calendar date and the time-of-day fields only, so no
+    session time zone (or its daylight-saving gaps) can enter the arithmetic.
+    """
+    ts = _col(ts)
+    day_seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint")
+    second_micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return ((F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + day_seconds) * 1_000_000
+            + second_micros)
+
+
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
-    """End minus start in whole seconds; negative when end is earlier."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """End minus start in whole seconds (truncated); negative when end is earlier.
+
+    Pure wall-clock arithmetic: a trip over a daylight-saving change keeps its
+    written duration whatever the session time zone is.
+    """
+    micros = wall_epoch_micros(end) - wall_epoch_micros(start)
+    # Remainder keeps the dividend's sign, so this truncates toward zero.
+    return ((micros - micros % 1_000_000) / 1_000_000).cast("bigint")
 
 
 def duration_hours(seconds: Column | str) -> Column:
@@ -51,6 +70,21 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month").cast("timestamp_ntz")
 
 
+def wall_time_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the given wall time.
+
+    Built from ISO text, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def day_bounds(day: str | dt.date) -> tuple[Column, Column]:
     """[midnight, next midnight) of a calendar day as timestamp literals.
 
@@ -61,7 +95,7 @@ def day_bounds(day: str | dt.date) -> tuple[Column, Column]:
         day = dt.date.fromisoformat(day)
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return (F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    return wall_time_literal(start), wall_time_literal(end)
 
 
 def on_day(ts: Column | str, day: str | dt.date) -> Column:
@@ -79,11 +113,9 @@ def wall_time_as_instant(ts: Column | str) -> Column:
     Watermarks need an instant (``timestamp``) column; converting through
     epoch microseconds keeps the result independent of the session time zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(wall_epoch_micros(ts))
 
 
 def instant_as_wall_time(ts: Column | str) -> Column:
     """Inverse of :func:`wall_time_as_instant`: the UTC wall time, without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)),
-                           F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), wall_time_literal(_EPOCH))

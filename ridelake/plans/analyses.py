@@ -22,6 +22,7 @@ from ridelake.functions import (
     parse_time_text,
 )
 from ridelake.functions.numbers import whole_number
+from ridelake.functions.timestamps import wall_time_literal
 from ridelake.operators.joins import attach_role, bounded_broadcast
 from ridelake.operators.topk import top_k
 from ridelake.sources.catalog import sql_over_view
@@ -146,7 +147,7 @@ def distinct_bases_between(fhv_text: DataFrame, start: str = DEFAULT_RANGE_FROM,
     pickup = parse_time_text(text)
     matching = fhv_text.where(
         (text >= F.lit(lo_text)) & (text <= F.lit(hi_text))
-        & (pickup >= F.lit(lo).cast("timestamp_ntz")) & (pickup <= F.lit(hi).cast("timestamp_ntz")))
+        & (pickup >= wall_time_literal(lo)) & (pickup <= wall_time_literal(hi)))
     return matching.select("dispatching_base_num").distinct()
 
 
