@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number, optionally written with a point and zeros ('7', '7.0', '7.00').
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
 def _col(c: Column | str) -> Column:

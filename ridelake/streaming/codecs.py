@@ -61,7 +61,7 @@ CODE_TEXT_FIELDS = {"vendor_id", "payment_type"}
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 # Numeric text accepted for float fields (no NaN or Infinity words).
-NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def numeric_text(text: Column, type_name: str) -> Column:

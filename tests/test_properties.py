@@ -15,7 +15,7 @@ from ridelake.streaming.codecs import decode_delimited, encode_delimited
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
-id_text = st.text(alphabet="0123456789.+- eA", max_size=8)
+id_text = st.text(alphabet="0123456789.+- eA\n\t", max_size=8)
 
 
 def expected_whole(text):
@@ -41,7 +41,7 @@ def test_whole_number_matches_definition(spark, texts):
 time_text = st.one_of(
     st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 1, 1))
       .map(lambda d: d.strftime("%Y-%m-%d %H:%M:%S")),
-    st.text(alphabet="0123456789-: T", max_size=20))
+    st.text(alphabet="0123456789-: T\n", max_size=20))
 
 
 def expected_time(text):
