@@ -143,3 +143,46 @@ def test_publish_rides_keys_and_count(spark, small_dir):
     pairs = out.select("key", F.from_json("value", "pu_location_id int").alias("j"))
     mismatched = pairs.where(~F.col("key").eqNullSafe(F.col("j.pu_location_id").cast("string")))
     assert mismatched.count() == 0
+
+
+def _ride_batch(spark, folder, rides, offset0):
+    """Write made-up delimited ride messages (time, zone) as one message file."""
+    rows = [(str(z).encode(), f"1, {t}, {t}, 1, 1.0, 1, {z}, 5.0".encode(), "rides_green", 0,
+             offset0 + i) for i, (t, z) in enumerate(rides)]
+    (spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")
+     .withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
+     .coalesce(1).write.mode("append").parquet(folder))
+
+
+def test_late_rides_with_and_without_watermark(spark, scratch):
+    source = f"{scratch}/source"
+    topics = FolderTopics(root=f"{scratch}/topics", source=source)
+    first = [("2019-01-01 10:00:00", 7), ("2019-01-01 10:40:00", 7), ("2019-01-01 11:30:00", 8)]
+    late = [("2019-01-01 10:02:00", 7), ("2019-01-01 11:25:00", 8)]
+
+    def run_both():
+        jobs.start_sliding_count(spark, topics, f"{scratch}/ckpt-plain",
+                                 jobs.overwrite_folder(f"{scratch}/plain"), size="10 minutes",
+                                 slide="10 minutes", trigger=AVAILABLE_NOW).awaitTermination()
+        jobs.start_windowed_publish(spark, topics, f"{scratch}/ckpt-wm", size="10 minutes",
+                                    slide="10 minutes", watermark="10 minutes",
+                                    trigger=AVAILABLE_NOW).awaitTermination()
+
+    _ride_batch(spark, source, first, 0)
+    run_both()
+    _ride_batch(spark, source, late, 100)
+    run_both()
+    plain = {(str(r.window_start), r.PUlocationID): r["count"]
+             for r in spark.read.parquet(f"{scratch}/plain").collect()}
+    # Without a watermark the late 10:02 ride still counts in its window.
+    assert plain[("2019-01-01 10:00:00", 7)] == 2
+    assert plain[("2019-01-01 11:20:00", 8)] == 1
+    published = [r.value for r in topics.read_published(spark, jobs.WINDOWED_TOPIC)
+                 .select(F.col("value").cast("string").alias("value")).collect()]
+    windows = {tuple(v.split(", ")[:3]): int(v.split(", ")[3]) for v in published}
+    # With the watermark (11:30 - 10 min = 11:20) the 10:00 window closed before
+    # the late ride came: it was published once, with the on-time ride only.
+    assert windows[("2019-01-01 10:00:00", "2019-01-01 10:10:00", "7")] == 1
+    assert windows[("2019-01-01 10:40:00", "2019-01-01 10:50:00", "7")] == 1
+    # The 11:20 and 11:30 windows are still open, so nothing is published for them yet.
+    assert not any(k[0] >= "2019-01-01 11:20:00" for k in windows)
