@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, rows_of
 from ridelake import tables
 from ridelake.streaming import jobs, rides
-from ridelake.streaming.codecs import decode_delimited, decode_ride_json, encode_delimited
+from ridelake.streaming.codecs import decode_ride_json, encode_delimited
 from ridelake.streaming.topics import FolderTopics
 
 AVAILABLE_NOW = {"availableNow": True}
