@@ -65,10 +65,14 @@ class MonthlyRevenueMart:
         dim = build_dim_zones(self._raw(tables.ZONES))
         return build_fact_trips(stage_trips(green, GREEN), stage_trips(yellow, YELLOW), dim)
 
-    def refresh(self, new_files: list[str]) -> DataFrame:
-        """Load ``new_files`` and replace the mart partitions they touch."""
-        files = self.spark.createDataFrame([(f,) for f in sorted(set(new_files))],
-                                           "source_file string")
+    def refresh(self, new_files: list[str] | DataFrame) -> DataFrame:
+        """Load ``new_files`` (names, or a DataFrame with a ``source_file``
+        column) and replace the mart partitions they touch."""
+        if isinstance(new_files, DataFrame):
+            files = new_files.select("source_file").distinct()
+        else:
+            files = self.spark.createDataFrame([(f,) for f in sorted(set(new_files))],
+                                               "source_file string")
         fresh = files.join(self.loaded_files(), "source_file", "left_anti")
         if fresh.limit(1).count() == 0:
             log.info("no new source files; the mart is unchanged")
@@ -96,12 +100,11 @@ class MonthlyRevenueMart:
         return self.mart()
 
 
-def source_files(spark: SparkSession, tables_dir: str) -> list[str]:
+def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct source file names of the green and yellow tables (one per month)."""
-    names = (tables.read_table(spark, tables_dir, GREEN.table).select("source_file")
-             .unionByName(tables.read_table(spark, tables_dir, YELLOW.table).select("source_file"))
-             .distinct())
-    return sorted(r.source_file for r in names.collect())
+    return (tables.read_table(spark, tables_dir, GREEN.table).select("source_file")
+            .unionByName(tables.read_table(spark, tables_dir, YELLOW.table).select("source_file"))
+            .distinct())
 
 
 def refresh_monthly_revenue(spark: SparkSession, tables_dir: str,
@@ -114,8 +117,14 @@ def refresh_monthly_revenue(spark: SparkSession, tables_dir: str,
     must leave the mart unchanged.
     """
     files = source_files(spark, tables_dir)
-    initial = initial_files if initial_files is not None else [f for f in files if "_2019-" in f]
-    new = new_files if new_files is not None else [f for f in files if f not in initial]
+    if initial_files is None:
+        initial = files.where(F.col("source_file").contains("_2019-"))
+    else:
+        initial = spark.createDataFrame([(f,) for f in initial_files], "source_file string")
+    if new_files is None:
+        new = files.join(initial, "source_file", "left_anti")
+    else:
+        new = spark.createDataFrame([(f,) for f in new_files], "source_file string")
     mart = MonthlyRevenueMart(spark, tables_dir, work_dir(spark, "revenue-mart"))
     mart.refresh(initial)
     mart.refresh(new)

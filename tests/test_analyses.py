@@ -123,7 +123,7 @@ def test_error_verdict_marks_run_failed(spark, odd_dir):
 
 
 def test_refresh_equals_full_build_and_rerun_is_noop(spark, small_dir):
-    files = refresh.source_files(spark, small_dir)
+    files = sorted(r.source_file for r in refresh.source_files(spark, small_dir).collect())
     first, rest = files[: len(files) // 2], files[len(files) // 2:]
     out = refresh.refresh_monthly_revenue(spark, small_dir, first, rest)
     assert_same(out, small_dir, marts.MONTHLY_ZONE_REVENUE_SQL)
