@@ -102,3 +102,28 @@ def test_trial_run(spark, small_dir):
     assert len({(r.vendorid, r.pickup_datetime) for r in got}) == 100
     assert trial.subtract(full).count() == 0
     assert staging.stg_trips_trial_run(spark, small_dir, enabled=False).count() == full.count()
+
+
+def test_dedupe_with_a_hot_key(spark):
+    # Made-up trips: a third of all rows share one (vendor, pickup second) key.
+    n = 30_000
+    hot = spark.range(n // 3).select(
+        F.lit(1).cast("bigint").alias("VendorID"),
+        F.lit("2019-01-01 08:00:00").cast("timestamp_ntz").alias("tpep_pickup_datetime"),
+        F.expr("timestampadd(SECOND, 60 + id % 500, TIMESTAMP_NTZ'2019-01-01 08:00:00')")
+         .alias("tpep_dropoff_datetime"),
+        (F.col("id") % 97).cast("double").alias("fare_amount"))
+    rest = spark.range(n - n // 3).select(
+        F.lit(2).cast("bigint").alias("VendorID"),
+        F.expr("timestampadd(SECOND, id, TIMESTAMP_NTZ'2019-01-01 00:00:00')")
+         .alias("tpep_pickup_datetime"),
+        F.expr("timestampadd(SECOND, id + 300, TIMESTAMP_NTZ'2019-01-01 00:00:00')")
+         .alias("tpep_dropoff_datetime"),
+        F.lit(5.0).alias("fare_amount"))
+    from ridelake.plans.staging import dedupe_trips
+
+    out = dedupe_trips(hot.unionByName(rest).repartition(16), YELLOW)
+    assert out.count() == 1 + (n - n // 3)
+    survivor = out.where("VendorID = 1").first()
+    assert str(survivor.tpep_dropoff_datetime) == "2019-01-01 08:01:00"
+    assert survivor.fare_amount == 0.0
