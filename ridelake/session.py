@@ -8,12 +8,15 @@ test run) is a fresh folder made and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: ANSI casts stay on (bad text goes through
@@ -57,7 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = tempfile.mkdtemp(prefix="ridelake-")
         spark.conf.set(CHECKPOINT_DIR_KEY, base)
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
+        try:
+            spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
+        except Exception:
+            # Spark Connect sessions have no SparkContext; the setting above
+            # is all that the DataFrame jobs read.
+            log.info("no SparkContext; checkpoint folder set in the session only")
     return base.rstrip("/")
 
 
