@@ -50,23 +50,34 @@ def build_session(master: str | None = None, app_name: str = "ridelake",
     return spark
 
 
+_fallback_dir: str | None = None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediates.
 
-    Read from ``spark.checkpoint.dir``; if the session has none, make one and
-    register it so later ``checkpoint()`` calls and streaming checkpoints use it.
+    Read from ``spark.checkpoint.dir`` (or the checkpoint folder set on the
+    SparkContext).  Only when neither exists, as on a laptop or in tests, is a
+    fresh folder made and registered as the checkpoint folder.
     """
+    global _fallback_dir
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="ridelake-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, base)
-        try:
-            spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
-        except Exception:
-            # Spark Connect sessions have no SparkContext; the setting above
-            # is all that the DataFrame jobs read.
-            log.info("no SparkContext; checkpoint folder set in the session only")
-    return base.rstrip("/")
+    if base:
+        return base.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext.
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    if _fallback_dir is None:
+        _fallback_dir = tempfile.mkdtemp(prefix="ridelake-")
+        log.info("no checkpoint folder configured; using %s", _fallback_dir)
+    if context is not None:
+        context.setCheckpointDir(os.path.join(_fallback_dir, "checkpoints"))
+        return context.getCheckpointDir().rstrip("/")
+    return _fallback_dir
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
