@@ -413,6 +413,25 @@ SELECT dispatching_base_num, CAST(date_trunc('month', pickup) AS TIMESTAMP) AS p
   count(DISTINCT Affiliated_base_number) AS affiliated_bases
 FROM s GROUP BY 1, 2"""
 
+_GREEN_COLUMNS = ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag",
+                  "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
+                  "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+                  "improvement_surcharge", "total_amount", "payment_type", "trip_type",
+                  "congestion_surcharge", "source_file"]
+_HVFHV_COLUMNS = ["hvfhs_license_num", "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
+                  "PULocationID", "DOLocationID", "SR_Flag", "source_file"]
+
+TOP_TRIPS_BY_DISTANCE_SQL = (
+    "SELECT * FROM green_trips ORDER BY trip_distance DESC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in _GREEN_COLUMNS) + " LIMIT 5")
+
+TRIPS_BY_DURATION_SQL = f"""
+SELECT * FROM (
+  SELECT *, CAST(date_diff('second', pickup_datetime, dropoff_datetime) AS BIGINT) AS duration_seconds
+  FROM hvfhv_trips)
+ORDER BY duration_seconds DESC NULLS LAST, {", ".join(f"{c} ASC NULLS LAST" for c in _HVFHV_COLUMNS)}
+LIMIT 20"""
+
 TRIP_DURATION_SQL = """
 SELECT pickup_datetime, dropoff_datetime,
   CAST(date_diff('second', pickup_datetime, dropoff_datetime) AS BIGINT) AS duration_seconds,

@@ -163,3 +163,22 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly borough-to-borough trips and revenue, written as the table ``zone_pair_flows``."""
     return _published_model(spark, tables_dir, "zone_pair_flows")
+
+
+def _build_report_sql() -> str:
+    from ridelake.plans.facts import FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL
+    from ridelake.plans.marts import MONTHLY_ZONE_REVENUE_SQL
+    from ridelake.plans.staging import STG_FHV_TRIPS_SQL, STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL
+    from ridelake.plans.zones import DIM_ZONES_SQL
+
+    sql = {"dim_zones": DIM_ZONES_SQL, "stg_green_trips": STG_GREEN_TRIPS_SQL,
+           "stg_yellow_trips": STG_YELLOW_TRIPS_SQL, "stg_fhv_trips": STG_FHV_TRIPS_SQL,
+           "fact_trips": FACT_TRIPS_SQL, "fact_fhv_trips": FACT_FHV_TRIPS_SQL,
+           "monthly_zone_revenue": MONTHLY_ZONE_REVENUE_SQL}
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS model, '{kind}' AS materialized, count(*) AS rows FROM ({sql[name]})"
+        for name, kind in MODEL_MATERIALIZATION.items())
+
+
+# Reference SQL (DuckDB): the size report of a warehouse build.
+BUILD_WAREHOUSE_MODELS_SQL = _build_report_sql()

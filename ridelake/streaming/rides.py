@@ -196,3 +196,60 @@ w AS (SELECT time_bucket(INTERVAL 10 MINUTE, tpep_pickup_datetime) - to_minutes(
       FROM rides, range(6) r(i) WHERE tpep_pickup_datetime IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, PUlocationID, count(*) AS count
 FROM w GROUP BY window_start, PUlocationID"""
+
+
+def _json_text(field: str) -> str:
+    return f"json_extract_string(j, '$.\"{field}\"')"
+
+
+def _json_time_sql(field: str) -> str:
+    raw = (f"CASE WHEN json_type(j, '$.\"{field}\"') = 'ARRAY' THEN "
+           f"CASE WHEN json_array_length(j, '$.\"{field}\"') = 1 "
+           f"THEN json_extract_string(j, '$.\"{field}\"[0]') END "
+           f"ELSE {_json_text(field)} END")
+    return (f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN TRY_CAST({raw} AS TIMESTAMP) END")
+
+
+def _json_int_sql(field: str) -> str:
+    t = f"trim({_json_text(field)})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0+)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS INTEGER) END")
+
+
+def _json_decimal_sql(field: str) -> str:
+    t = f"trim({_json_text(field)})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DECIMAL(38,9)) END")
+
+
+def _json_code_sql(field: str) -> str:
+    t = f"trim({_json_text(field)})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0+)?') "
+            f"THEN CAST(TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS BIGINT) AS VARCHAR) "
+            f"WHEN {t} <> '' THEN {t} END")
+
+
+def _json_ride_sql() -> str:
+    cols = []
+    for name, type_name in RIDE_FIELDS:
+        if type_name == "timestamp_ntz":
+            cols.append(f"{_json_time_sql(name)} AS {name}")
+        elif name in ("vendor_id", "payment_type"):
+            cols.append(f"{_json_code_sql(name)} AS {name}")
+        elif type_name == "int":
+            cols.append(f"{_json_int_sql(name)} AS {name}")
+        elif type_name.startswith("decimal"):
+            cols.append(f"{_json_decimal_sql(name)} AS {name}")
+        else:
+            cols.append(f"CASE WHEN trim({_json_text(name)}) <> '' THEN {_json_text(name)} END AS {name}")
+    return f"""
+SELECT topic, partition, "offset", {", ".join(cols)}
+FROM (SELECT topic, partition, "offset",
+             CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                  THEN CAST(decode(value) AS JSON) END AS j
+      FROM ride_messages WHERE topic = 'rides_json')"""
+
+
+DECODE_RIDE_JSON_SQL = _json_ride_sql()
+STREAM_DECODE_JSON_RIDES_SQL = DECODE_RIDE_JSON_SQL

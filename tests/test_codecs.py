@@ -124,3 +124,7 @@ def test_rides_from_text_columns(spark):
     assert out[1].vendor_id == "1" and out[1].tpep_pickup_datetime is None
     assert out[1].passenger_count is None and out[1].rate_code_id is None
     assert out[1].congestion_surcharge == Decimal("2.75")
+
+
+def test_decode_ride_json_matches_sql(spark, odd_dir):
+    assert_same(rides.decode_ride_json(spark, odd_dir), odd_dir, rides.DECODE_RIDE_JSON_SQL)

@@ -87,6 +87,7 @@ def test_build_is_idempotent(spark, small_dir):
 
 def test_build_warehouse_models_report(spark, small_dir):
     report = warehouse.build_warehouse_models(spark, small_dir, work_dir(spark, "wh"))
+    assert_same(report, small_dir, warehouse.BUILD_WAREHOUSE_MODELS_SQL)
     got = {r.model: (r.materialized, r.rows) for r in report.collect()}
     assert set(got) == set(MODEL_MATERIALIZATION)
     assert got["dim_zones"] == ("table", 265)
