@@ -15,6 +15,7 @@ from ridelake import tables
 from ridelake.session import work_dir
 from ridelake.streaming import jobs
 from ridelake.streaming.codecs import (
+    DELIMITED_FIELDS,
     RIDE_FIELDS,
     code_text,
     decode_delimited,
@@ -253,3 +254,17 @@ FROM (SELECT topic, partition, "offset",
 
 DECODE_RIDE_JSON_SQL = _json_ride_sql()
 STREAM_DECODE_JSON_RIDES_SQL = DECODE_RIDE_JSON_SQL
+
+
+def _token_sql(name: str, type_name: str) -> str:
+    if type_name == "timestamp_ntz":
+        return f"coalesce(strftime({name}, '%Y-%m-%d %H:%M:%S'), '')"
+    return f"coalesce(CAST({name} AS VARCHAR), '')"
+
+
+ENCODE_KEYED_RIDES_SQL = f"""
+SELECT topic, partition, "offset", CAST(PUlocationID AS VARCHAR) AS key,
+  concat_ws(', ', {", ".join(_token_sql(n, t) for n, t in DELIMITED_FIELDS)}) AS value
+FROM ({DECODE_DELIMITED_RIDES_SQL})"""
+
+STREAM_MERGE_REPUBLISH_SQL = f"SELECT key, value FROM ({ENCODE_KEYED_RIDES_SQL})"

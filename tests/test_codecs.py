@@ -128,3 +128,7 @@ def test_rides_from_text_columns(spark):
 
 def test_decode_ride_json_matches_sql(spark, odd_dir):
     assert_same(rides.decode_ride_json(spark, odd_dir), odd_dir, rides.DECODE_RIDE_JSON_SQL)
+
+
+def test_encode_keyed_matches_sql(spark, odd_dir):
+    assert_same(rides.encode_keyed_rides(spark, odd_dir), odd_dir, rides.ENCODE_KEYED_RIDES_SQL)
