@@ -268,3 +268,45 @@ SELECT topic, partition, "offset", CAST(PUlocationID AS VARCHAR) AS key,
 FROM ({DECODE_DELIMITED_RIDES_SQL})"""
 
 STREAM_MERGE_REPUBLISH_SQL = f"SELECT key, value FROM ({ENCODE_KEYED_RIDES_SQL})"
+
+
+
+def _json_value_sql(name: str, type_name: str) -> str:
+    if type_name == "timestamp_ntz":
+        return (f"CASE WHEN {name} IS NULL THEN 'null' "
+                f"ELSE '[\"' || strftime({name}, '%Y-%m-%d %H:%M:%S') || '\"]' END")
+    if type_name.startswith("decimal"):
+        text = (f"regexp_replace(regexp_replace(CAST({name} AS VARCHAR), "
+                f"'(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')")
+        return f"CASE WHEN {name} IS NULL THEN 'null' ELSE '\"' || {text} || '\"' END"
+    if type_name == "string":
+        return f"CASE WHEN {name} IS NULL THEN 'null' ELSE '\"' || {name} || '\"' END"
+    return f"coalesce(CAST({name} AS VARCHAR), 'null')"
+
+
+def ride_json_sql(rides_sql: str) -> str:
+    """Reference SQL (DuckDB) of the JSON encoder over a query that yields rides."""
+    parts = " || ',' || ".join(f"'\"{n}\":' || {_json_value_sql(n, t)}" for n, t in RIDE_FIELDS)
+    return f"""
+SELECT CAST(pu_location_id AS VARCHAR) AS key, '{{' || {parts} || '}}' AS value
+FROM ({rides_sql})"""
+
+
+def _code_sql(c: str) -> str:
+    return (f"CASE WHEN {c} = floor({c}) THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) "
+            f"ELSE CAST({c} AS VARCHAR) END")
+
+
+PUBLISH_RIDES_SQL = ride_json_sql(f"""
+SELECT {_code_sql('VendorID')} AS vendor_id, lpep_pickup_datetime AS tpep_pickup_datetime,
+  lpep_dropoff_datetime AS tpep_dropoff_datetime, CAST(passenger_count AS INTEGER) AS passenger_count,
+  CAST(trip_distance AS DECIMAL(38,9)) AS trip_distance, CAST(RatecodeID AS INTEGER) AS rate_code_id,
+  store_and_fwd_flag, CAST(PULocationID AS INTEGER) AS pu_location_id,
+  CAST(DOLocationID AS INTEGER) AS do_location_id, {_code_sql('payment_type')} AS payment_type,
+  CAST(fare_amount AS DECIMAL(38,9)) AS fare_amount, CAST(extra AS DECIMAL(38,9)) AS extra,
+  CAST(mta_tax AS DECIMAL(38,9)) AS mta_tax, CAST(tip_amount AS DECIMAL(38,9)) AS tip_amount,
+  CAST(tolls_amount AS DECIMAL(38,9)) AS tolls_amount,
+  CAST(improvement_surcharge AS DECIMAL(38,9)) AS improvement_surcharge,
+  CAST(total_amount AS DECIMAL(38,9)) AS total_amount,
+  CAST(congestion_surcharge AS DECIMAL(38,9)) AS congestion_surcharge
+FROM green_trips WHERE source_file = '{DEFAULT_PUBLISH_FILE}'""")

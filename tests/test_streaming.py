@@ -186,3 +186,7 @@ def test_late_rides_with_and_without_watermark(spark, scratch):
     assert windows[("2019-01-01 10:40:00", "2019-01-01 10:50:00", "7")] == 1
     # The 11:20 and 11:30 windows are still open, so nothing is published for them yet.
     assert not any(k[0] >= "2019-01-01 11:20:00" for k in windows)
+
+
+def test_publish_rides_matches_sql(spark, odd_dir):
+    assert_same(rides.publish_rides(spark, odd_dir), odd_dir, rides.PUBLISH_RIDES_SQL)
