@@ -310,3 +310,20 @@ SELECT {_code_sql('VendorID')} AS vendor_id, lpep_pickup_datetime AS tpep_pickup
   CAST(total_amount AS DECIMAL(38,9)) AS total_amount,
   CAST(congestion_surcharge AS DECIMAL(38,9)) AS congestion_surcharge
 FROM green_trips WHERE source_file = '{DEFAULT_PUBLISH_FILE}'""")
+
+
+# With all messages in one micro-batch nothing is late yet; the closing batch
+# then emits every window that ends at or before the watermark (the latest
+# event time minus the ten-minute delay).
+STREAM_WINDOWED_PUBLISH_SQL = f"""
+WITH rides AS (SELECT tpep_pickup_datetime AS t, PUlocationID
+               FROM ({DECODE_DELIMITED_RIDES_SQL}) WHERE tpep_pickup_datetime IS NOT NULL),
+w AS (SELECT time_bucket(INTERVAL 5 MINUTE, t) - to_minutes(5 * i) AS window_start, PUlocationID
+      FROM rides, range(2) r(i)),
+counts AS (SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, PUlocationID,
+                  count(*) AS n FROM w GROUP BY window_start, PUlocationID)
+SELECT CAST(PUlocationID AS VARCHAR) AS key,
+  concat_ws(', ', strftime(window_start, '%Y-%m-%d %H:%M:%S'), strftime(window_end, '%Y-%m-%d %H:%M:%S'),
+            coalesce(CAST(PUlocationID AS VARCHAR), ''), CAST(n AS VARCHAR)) AS value
+FROM counts
+WHERE window_end <= (SELECT max(t) FROM rides) - INTERVAL 10 MINUTE"""

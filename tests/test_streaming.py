@@ -190,3 +190,8 @@ def test_late_rides_with_and_without_watermark(spark, scratch):
 
 def test_publish_rides_matches_sql(spark, odd_dir):
     assert_same(rides.publish_rides(spark, odd_dir), odd_dir, rides.PUBLISH_RIDES_SQL)
+
+
+def test_windowed_publish_matches_sql(spark, odd_dir):
+    assert_same(rides.stream_windowed_publish(spark, odd_dir), odd_dir,
+                rides.STREAM_WINDOWED_PUBLISH_SQL)
