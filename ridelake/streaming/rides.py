@@ -27,7 +27,9 @@ from ridelake.streaming.topics import FolderTopics, file_glob
 
 AVAILABLE_NOW = {"availableNow": True}
 DEFAULT_PUBLISH_FILE = "green_tripdata_2019-01.csv.gz"
-DEFAULT_SQL_TEMPLATE = ("SELECT PUlocationID, count(*) AS rides, sum(total_amount) AS total_amount "
+DEFAULT_SQL_TEMPLATE = ("SELECT PUlocationID, count(*) AS rides, "
+                        "min(tpep_pickup_datetime) AS first_pickup, "
+                        "max(tpep_pickup_datetime) AS last_pickup "
                         "FROM {table} GROUP BY PUlocationID")
 
 
@@ -327,3 +329,9 @@ SELECT CAST(PUlocationID AS VARCHAR) AS key,
             coalesce(CAST(PUlocationID AS VARCHAR), ''), CAST(n AS VARCHAR)) AS value
 FROM counts
 WHERE window_end <= (SELECT max(t) FROM rides) - INTERVAL 10 MINUTE"""
+
+
+STREAM_MEMORY_SQL_SQL = f"""
+SELECT PUlocationID, count(*) AS rides, min(tpep_pickup_datetime) AS first_pickup,
+  max(tpep_pickup_datetime) AS last_pickup
+FROM ({DECODE_DELIMITED_RIDES_SQL}) GROUP BY PUlocationID"""

@@ -195,3 +195,7 @@ def test_publish_rides_matches_sql(spark, odd_dir):
 def test_windowed_publish_matches_sql(spark, odd_dir):
     assert_same(rides.stream_windowed_publish(spark, odd_dir), odd_dir,
                 rides.STREAM_WINDOWED_PUBLISH_SQL)
+
+
+def test_named_table_default_template_matches_sql(spark, odd_dir):
+    assert_same(rides.stream_memory_sql(spark, odd_dir), odd_dir, rides.STREAM_MEMORY_SQL_SQL)
