@@ -21,8 +21,13 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: ANSI casts stay on (bad text goes through
 # try_* functions explicitly), AQE re-plans joins and coalesces small shuffle
-# partitions, skewed joins are split at run time.
+# partitions, skewed joins are split at run time, and streaming state lives in
+# RocksDB (off the JVM heap, spilling to local disk, checkpointed incrementally)
+# so that large window state does not exhaust executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

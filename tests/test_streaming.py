@@ -199,3 +199,11 @@ def test_windowed_publish_matches_sql(spark, odd_dir):
 
 def test_named_table_default_template_matches_sql(spark, odd_dir):
     assert_same(rides.stream_memory_sql(spark, odd_dir), odd_dir, rides.STREAM_MEMORY_SQL_SQL)
+
+
+def test_sliding_count_prints_to_console(spark, small_dir, scratch, capfd):
+    topics = FolderTopics(root=f"{scratch}/topics", source=f"{small_dir}/ride_message[s].parquet")
+    query = jobs.start_sliding_count(spark, topics, f"{scratch}/ckpt", trigger=AVAILABLE_NOW)
+    query.awaitTermination()
+    assert query.lastProgress is not None
+    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming.ConsoleTable")
