@@ -337,7 +337,7 @@ def top_trips_by_distance(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return top_k(green, k, _all_columns_order(green, [F.col("trip_distance").desc_nulls_last()]))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 COUNT_TRIPS_SQL = "SELECT count(*) AS trips FROM fhv_trips"
 

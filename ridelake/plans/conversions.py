@@ -75,7 +75,7 @@ def date_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
                           month_start("tpep_pickup_datetime").alias("pickup_month")))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _TIME_OK = "regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
 

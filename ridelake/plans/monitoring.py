@@ -116,7 +116,7 @@ def late_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
              "earliest_pickup", "latest_pickup")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 DAILY_TRIPS_BY_SERVICE_SQL = f"""
 WITH g AS ({STG_GREEN_TRIPS_SQL}), y AS ({STG_YELLOW_TRIPS_SQL}), f AS ({STG_FHV_TRIPS_SQL}),

@@ -178,7 +178,7 @@ def run_failed(report: DataFrame) -> bool:
     return report.where(F.col("status") == "error").limit(1).count() > 0
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _STAGED = f"""stg_green_trips AS ({STG_GREEN_TRIPS_SQL}),
 stg_yellow_trips AS ({STG_YELLOW_TRIPS_SQL}),

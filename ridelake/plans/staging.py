@@ -125,7 +125,7 @@ def stg_trips_trial_run(spark: SparkSession, tables_dir: str, n: int = 100,
     return trial_run(staged, n, enabled)
 
 
-# Reference SQL (DuckDB) for the staging models, over the raw tables as views.
+# Expected-result SQL (DuckDB) for the staging models, over the raw tables as views.
 
 def _staged_trips_sql(table: str, prefix: str, has_trip_type: bool, tie_break: list[str]) -> str:
     order = ", ".join(f"{c} ASC NULLS LAST" for c in [f"{prefix}_dropoff_datetime", *tie_break])

@@ -180,5 +180,5 @@ def _build_report_sql() -> str:
         for name, kind in MODEL_MATERIALIZATION.items())
 
 
-# Reference SQL (DuckDB): the size report of a warehouse build.
+# Expected-result SQL (DuckDB): the size report of a warehouse build.
 BUILD_WAREHOUSE_MODELS_SQL = _build_report_sql()

@@ -162,7 +162,7 @@ def stream_decode_json_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-# Reference SQL (DuckDB) for the delimited decoder and the stream results.
+# Expected-result SQL (DuckDB) for the delimited decoder and the stream results.
 
 _WHOLE = ("CASE WHEN regexp_full_match(trim(t[{i}]), '[+-]?[0-9]+(\\.0+)?') "
           "THEN TRY_CAST(regexp_extract(trim(t[{i}]), '^([+-]?[0-9]+)', 1) AS INTEGER) END")
@@ -287,7 +287,7 @@ def _json_value_sql(name: str, type_name: str) -> str:
 
 
 def ride_json_sql(rides_sql: str) -> str:
-    """Reference SQL (DuckDB) of the JSON encoder over a query that yields rides."""
+    """Expected-result SQL (DuckDB) of the JSON encoder over a query that yields rides."""
     parts = " || ',' || ".join(f"'\"{n}\":' || {_json_value_sql(n, t)}" for n, t in RIDE_FIELDS)
     return f"""
 SELECT CAST(pu_location_id AS VARCHAR) AS key, '{{' || {parts} || '}}' AS value

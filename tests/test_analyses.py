@@ -1,4 +1,4 @@
-"""Analyses, conversions, checks and monitoring against reference SQL or brute force."""
+"""Analyses, conversions, checks and monitoring against expected-result SQL or brute force."""
 
 from __future__ import annotations
 
@@ -46,12 +46,12 @@ IDS = [j.__name__ for j, _ in WITH_SQL]
 
 
 @pytest.mark.parametrize("job,sql", WITH_SQL, ids=IDS)
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_expected_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("job,sql", WITH_SQL, ids=IDS)
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, sql):
+def test_matches_expected_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
 

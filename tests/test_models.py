@@ -1,4 +1,4 @@
-"""Warehouse models against their reference SQL, on the small and the odd tables."""
+"""Warehouse models against their expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ MODELS = [
 
 
 @pytest.mark.parametrize("job,sql", MODELS, ids=[j.__name__ for j, _ in MODELS])
-def test_model_matches_reference_sql(spark, small_dir, job, sql):
+def test_model_matches_expected_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
 
 
