@@ -18,6 +18,7 @@ from ridelake.functions import (
     calendar_date,
     duration_hours,
     duration_seconds,
+    month_start,
     on_day,
     parse_time_text,
 )
@@ -25,6 +26,7 @@ from ridelake.functions.numbers import whole_number
 from ridelake.functions.timestamps import wall_time_literal
 from ridelake.operators.joins import attach_role, bounded_broadcast
 from ridelake.operators.topk import top_k
+from ridelake.session import work_dir
 from ridelake.sources.catalog import sql_over_view
 
 # Default parameters of the analyses.
@@ -250,8 +252,6 @@ def denormalize_trip_zones(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 def denormalize_zones(spark: SparkSession, tables_dir: str, target: str | None = None
                       ) -> DataFrame:
     """High-volume trips with zone names at both ends, written as Parquet and read back."""
-    from ridelake.session import work_dir
-
     out = denormalize_trip_zones(_read(spark, tables_dir, tables.HVFHV),
                                  _read(spark, tables_dir, tables.ZONES))
     target = target or work_dir(spark, "hvfhv-zones")
@@ -268,8 +268,6 @@ def base_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     hot base never concentrates its rows in one task.  Trips with unreadable
     pickup text fall in a NULL month.
     """
-    from ridelake.functions import month_start
-
     fhv = _read(spark, tables_dir, tables.FHV)
     typed = fhv.select(
         "dispatching_base_num", "Affiliated_base_number",

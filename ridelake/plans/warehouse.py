@@ -20,11 +20,27 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import tables
-from ridelake.plans.facts import build_fact_fhv_trips, build_fact_trips
-from ridelake.plans.marts import build_monthly_zone_revenue, build_zone_pair_flows
+from ridelake.plans.facts import (
+    FACT_FHV_TRIPS_SQL,
+    FACT_TRIPS_SQL,
+    build_fact_fhv_trips,
+    build_fact_trips,
+)
+from ridelake.plans.marts import (
+    MONTHLY_ZONE_REVENUE_SQL,
+    build_monthly_zone_revenue,
+    build_zone_pair_flows,
+)
+from ridelake.plans.quality import run_data_tests
 from ridelake.plans.services import GREEN, YELLOW
-from ridelake.plans.staging import stage_fhv, stage_trips
-from ridelake.plans.zones import build_dim_zones
+from ridelake.plans.staging import (
+    STG_FHV_TRIPS_SQL,
+    STG_GREEN_TRIPS_SQL,
+    STG_YELLOW_TRIPS_SQL,
+    stage_fhv,
+    stage_trips,
+)
+from ridelake.plans.zones import DIM_ZONES_SQL, build_dim_zones
 from ridelake.session import work_dir
 from ridelake.sinks.tables import Warehouse
 
@@ -96,8 +112,6 @@ def build_warehouse_models(spark: SparkSession, tables_dir: str,
     error verdict marks the run failed: it is logged, and raised when
     ``fail_on_error`` is set.
     """
-    from ridelake.plans.quality import run_data_tests
-
     root = warehouse_root or work_dir(spark, "warehouse")
     built = build_models(spark, tables_dir, root, keep_staging=True)
     try:
@@ -166,11 +180,6 @@ def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _build_report_sql() -> str:
-    from ridelake.plans.facts import FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL
-    from ridelake.plans.marts import MONTHLY_ZONE_REVENUE_SQL
-    from ridelake.plans.staging import STG_FHV_TRIPS_SQL, STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL
-    from ridelake.plans.zones import DIM_ZONES_SQL
-
     sql = {"dim_zones": DIM_ZONES_SQL, "stg_green_trips": STG_GREEN_TRIPS_SQL,
            "stg_yellow_trips": STG_YELLOW_TRIPS_SQL, "stg_fhv_trips": STG_FHV_TRIPS_SQL,
            "fact_trips": FACT_TRIPS_SQL, "fact_fhv_trips": FACT_FHV_TRIPS_SQL,
