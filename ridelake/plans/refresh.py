@@ -94,7 +94,10 @@ class MonthlyRevenueMart:
         fact = self._fact(*per_service)
         refreshed = (build_monthly_zone_revenue(fact)
                      .withColumn("month_date", F.to_date("revenue_month")))
-        (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per (service, month): one file per partition folder instead
+        # of one per aggregation task and month.  Mart rows are few per month.
+        (refreshed.repartition(*MART_PARTITIONS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*MART_PARTITIONS).parquet(self.mart_path))
         fresh.write.mode("append").parquet(self.ledger_path)
         return self.mart()
