@@ -44,20 +44,22 @@ def daily_trips_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trip_key_repeats(raw: DataFrame, label: str, pickup: str) -> DataFrame:
+    """Keys held by several raw rows, with their row and distinct-row counts.
+
+    Rows are first grouped whole: exact repeats collapse on each map task, and
+    the shuffle hashes the full row, so even a key shared by a huge number of
+    different rows spreads over many tasks.  The second grouping, by key,
+    sees one small row per distinct trip row and aggregates partially too.
+    """
     keys = ["VendorID", pickup]
     with_vendor = raw.where(F.col("VendorID").isNotNull())
-    # Keys held by several rows: a narrow two-column aggregation first ...
-    shared = (with_vendor.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-                         .where(F.col("__n") > 1).drop("__n"))
-    # ... then only the rows of those keys are compared in full.
-    candidates = with_vendor.join(shared, keys, "left_semi")
-    per_row = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return (per_row.groupBy(*keys)
-                   .agg(F.sum("__copies").cast("bigint").alias("rows"),
-                        F.count(F.lit(1)).alias("distinct_rows"))
-                   .select(F.lit(label).alias("service_type"),
-                           F.col("VendorID").alias("vendorid"),
-                           F.col(pickup).alias("pickup_datetime"), "rows", "distinct_rows"))
+    per_row = with_vendor.groupBy(*with_vendor.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = (per_row.groupBy(*keys)
+                      .agg(F.sum("__copies").cast("bigint").alias("rows"),
+                           F.count(F.lit(1)).alias("distinct_rows"))
+                      .where(F.col("rows") > 1))
+    return per_key.select(F.lit(label).alias("service_type"), F.col("VendorID").alias("vendorid"),
+                          F.col(pickup).alias("pickup_datetime"), "rows", "distinct_rows")
 
 
 def duplicate_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
