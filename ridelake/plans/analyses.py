@@ -26,6 +26,7 @@ from ridelake.functions.numbers import whole_number
 from ridelake.functions.timestamps import wall_time_literal
 from ridelake.operators.joins import attach_role, bounded_broadcast
 from ridelake.operators.topk import top_k
+from ridelake.plans.staging import STG_FHV_TRIPS_SQL, stage_fhv
 from ridelake.session import work_dir
 from ridelake.sources.catalog import sql_over_view
 
@@ -153,6 +154,26 @@ def distinct_bases_between(fhv_text: DataFrame, start: str = DEFAULT_RANGE_FROM,
     return matching.select("dispatching_base_num").distinct()
 
 
+def trips_between(fhv_text: DataFrame, start: str = DEFAULT_RANGE_FROM,
+                  end: str = DEFAULT_RANGE_TO, whole_end_day: bool = False) -> DataFrame:
+    """Staged for-hire trips picked up within [start, end], both bounds inclusive.
+
+    As for the distinct bases, an equivalent range on the raw pickup text is
+    added so that it reaches the Parquet scan before any parsing.
+    """
+    lo, hi = range_bounds(start, end, whole_end_day)
+    lo_text = _time_text(lo if lo.microsecond == 0 else lo.replace(microsecond=0) + dt.timedelta(seconds=1))
+    text = F.col("pickup_datetime")
+    prefiltered = fhv_text.where((text >= F.lit(lo_text)) & (text <= F.lit(_time_text(hi))))
+    staged = stage_fhv(prefiltered)
+    return staged.where(F.col("pickup_datetime").between(wall_time_literal(lo), wall_time_literal(hi)))
+
+
+def filter_time_range(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE_FROM,
+                      end: str = DEFAULT_RANGE_TO, whole_end_day: bool = False) -> DataFrame:
+    return trips_between(_read(spark, tables_dir, tables.FHV), start, end, whole_end_day)
+
+
 def distinct_bases_in_range(spark: SparkSession, tables_dir: str,
                             start: str = DEFAULT_RANGE_FROM, end: str = DEFAULT_RANGE_TO,
                             whole_end_day: bool = False) -> DataFrame:
@@ -361,6 +382,10 @@ SELECT DISTINCT dispatching_base_num FROM fhv_trips
 WHERE regexp_full_match(pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
   AND TRY_CAST(pickup_datetime AS TIMESTAMP) BETWEEN TIMESTAMP '2019-03-01' AND TIMESTAMP '2019-03-31'"""
 
+FILTER_TIME_RANGE_SQL = (
+    f"SELECT * FROM ({STG_FHV_TRIPS_SQL}) WHERE pickup_datetime "
+    "BETWEEN TIMESTAMP '2019-03-01 00:00:00' AND TIMESTAMP '2019-03-31 00:00:00'")
+
 TRIPS_ON_DAY_SQL = """
 SELECT * FROM green_trips
 WHERE lpep_pickup_datetime >= TIMESTAMP '2019-01-15' AND lpep_pickup_datetime < TIMESTAMP '2019-01-16'"""

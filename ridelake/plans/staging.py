@@ -113,6 +113,19 @@ def stg_fhv_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("stg_fhv_trips")
 
 
+def dedupe_row_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw green rows kept by the staging dedupe, with their raw columns."""
+    return dedupe_trips(tables.read_table(spark, tables_dir, GREEN.table), GREEN)
+
+
+def union_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged green and yellow trips stacked with their service_type (repeats kept)."""
+    green = stage_trips(tables.read_table(spark, tables_dir, GREEN.table), GREEN)
+    yellow = stage_trips(tables.read_table(spark, tables_dir, YELLOW.table), YELLOW)
+    return (green.withColumn("service_type", F.lit(GREEN.label))
+            .unionByName(yellow.withColumn("service_type", F.lit(YELLOW.label))))
+
+
 def trial_run(staged: DataFrame, n: int = 100, enabled: bool = True) -> DataFrame:
     """A trial run: at most ``n`` staged rows when enabled, else the whole model."""
     return staged.limit(n) if enabled else staged
@@ -127,8 +140,14 @@ def stg_trips_trial_run(spark: SparkSession, tables_dir: str, n: int = 100,
 
 # Expected-result SQL (DuckDB) for the staging models, over the raw tables as views.
 
-def _staged_trips_sql(table: str, prefix: str, has_trip_type: bool, tie_break: list[str]) -> str:
+def _ranked_sql(table: str, prefix: str, tie_break: list[str]) -> str:
     order = ", ".join(f"{c} ASC NULLS LAST" for c in [f"{prefix}_dropoff_datetime", *tie_break])
+    return f"""
+  SELECT *, row_number() OVER (PARTITION BY VendorID, {prefix}_pickup_datetime ORDER BY {order}) AS rn
+  FROM {table} WHERE VendorID IS NOT NULL"""
+
+
+def _staged_trips_sql(table: str, prefix: str, has_trip_type: bool, tie_break: list[str]) -> str:
     trip_type = "CAST(trip_type AS INTEGER)" if has_trip_type else "CAST(1 AS INTEGER)"
     ehail = "CAST(ehail_fee AS DECIMAL(38,9))" if has_trip_type else "CAST(0 AS DECIMAL(38,9))"
     money = "DECIMAL(38,9)"
@@ -148,18 +167,17 @@ SELECT md5(concat_ws('-', CAST(VendorID AS VARCHAR), CAST({prefix}_pickup_dateti
     WHEN 3 THEN 'No charge' WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown'
     WHEN 6 THEN 'Voided trip' END AS payment_type_description,
   CAST(congestion_surcharge AS {money}) AS congestion_surcharge
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY VendorID, {prefix}_pickup_datetime ORDER BY {order}) AS rn
-  FROM {table} WHERE VendorID IS NOT NULL
+FROM ({_ranked_sql(table, prefix, tie_break)}
 ) WHERE rn = 1"""
 
 
-STG_GREEN_TRIPS_SQL = _staged_trips_sql(
-    "green_trips", "lpep", True,
-    ["store_and_fwd_flag", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count",
-     "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
-     "ehail_fee", "improvement_surcharge", "total_amount", "payment_type", "trip_type",
-     "congestion_surcharge", "source_file"])
+_GREEN_TIE_BREAK = [
+    "store_and_fwd_flag", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count",
+    "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "ehail_fee", "improvement_surcharge", "total_amount", "payment_type", "trip_type",
+    "congestion_surcharge", "source_file"]
+
+STG_GREEN_TRIPS_SQL = _staged_trips_sql("green_trips", "lpep", True, _GREEN_TIE_BREAK)
 
 STG_YELLOW_TRIPS_SQL = _staged_trips_sql(
     "yellow_trips", "tpep", False,
@@ -187,3 +205,13 @@ SELECT dispatching_base_num,
   {_time_text_sql('dropOff_datetime')} AS dropoff_datetime,
   {_whole_number_sql('SR_Flag')} AS sr_flag
 FROM fhv_trips"""
+
+
+DEDUPE_ROW_NUMBER_SQL = f"""
+SELECT * EXCLUDE (rn) FROM ({_ranked_sql("green_trips", "lpep", _GREEN_TIE_BREAK)}
+) WHERE rn = 1"""
+
+UNION_SERVICES_SQL = f"""
+SELECT *, 'Green' AS service_type FROM ({STG_GREEN_TRIPS_SQL})
+UNION ALL
+SELECT *, 'Yellow' AS service_type FROM ({STG_YELLOW_TRIPS_SQL})"""

@@ -14,7 +14,8 @@ repeating messages:
   topic in append mode, so state for closed windows is dropped;
 * :class:`NamedStreamTable`      a stream exposed as a named table that SQL
   templates can query;
-* :func:`start_decode_json`      JSON rides decoded and appended to a folder.
+* :func:`start_decode_json`      JSON rides decoded and appended to a folder;
+* :func:`start_capture`          raw messages of any topics appended to a folder.
 
 Without a watermark (the default for the counts) state grows with the number
 of keys and windows; give ``watermark`` to bound it.
@@ -200,6 +201,15 @@ class NamedStreamTable:
         return self.spark.sql(template.format(table=self.name))
 
 
+def start_capture(spark: SparkSession, transport: Transport, topics: list[str], folder: str,
+                  checkpoint: str, trigger: dict | None = None, **read_options) -> StreamingQuery:
+    """Subscribe to topics from the earliest message and append them, as they
+    are, to a Parquet folder (exactly once through the checkpoint)."""
+    messages = transport.read_stream(spark, topics, **read_options)
+    writer = messages.writeStream.format("parquet").option("path", folder)
+    return _start(writer, checkpoint, trigger)
+
+
 def start_decode_json(spark: SparkSession, transport: Transport, folder: str, checkpoint: str,
                       trigger: dict | None = None, **read_options) -> StreamingQuery:
     rides = decode_ride_json(transport.read_stream(spark, [JSON_TOPIC], **read_options))

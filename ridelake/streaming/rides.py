@@ -152,6 +152,16 @@ def stream_memory_sql(spark: SparkSession, tables_dir: str,
     return named.sql(template)
 
 
+def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the three ride topics, read as a stream from the earliest."""
+    topics = message_topics(spark, tables_dir, "capture")
+    folder = f"{topics.root}/messages"
+    query = jobs.start_capture(spark, topics, [*jobs.RIDE_TOPICS, jobs.JSON_TOPIC], folder,
+                               f"{topics.root}/_checkpoint", trigger=AVAILABLE_NOW)
+    query.awaitTermination()
+    return spark.read.parquet(folder)
+
+
 def stream_decode_json_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON rides decoded by a streaming job and appended to a folder."""
     topics = message_topics(spark, tables_dir, "decode-json")
@@ -335,3 +345,6 @@ STREAM_MEMORY_SQL_SQL = f"""
 SELECT PUlocationID, count(*) AS rides, min(tpep_pickup_datetime) AS first_pickup,
   max(tpep_pickup_datetime) AS last_pickup
 FROM ({DECODE_DELIMITED_RIDES_SQL}) GROUP BY PUlocationID"""
+
+
+STREAM_SOURCE_SQL = "SELECT * FROM ride_messages WHERE topic IN ('rides_green', 'rides_fhv', 'rides_json')"

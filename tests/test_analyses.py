@@ -25,6 +25,7 @@ WITH_SQL = [
     (analyses.trips_from_zone, analyses.TRIPS_FROM_ZONE_SQL),
     (analyses.trip_duration, analyses.TRIP_DURATION_SQL),
     (analyses.top_trips_by_distance, analyses.TOP_TRIPS_BY_DISTANCE_SQL),
+    (analyses.filter_time_range, analyses.FILTER_TIME_RANGE_SQL),
     (analyses.trips_by_duration, analyses.TRIPS_BY_DURATION_SQL),
     (analyses.denormalize_zones, analyses.DENORMALIZE_ZONES_SQL),
     (analyses.base_monthly_activity, analyses.BASE_MONTHLY_ACTIVITY_SQL),

@@ -22,6 +22,8 @@ MODELS = [
     (warehouse.fact_fhv_trips, facts.FACT_FHV_TRIPS_SQL),
     (warehouse.monthly_zone_revenue, marts.MONTHLY_ZONE_REVENUE_SQL),
     (warehouse.zone_pair_flows, marts.ZONE_PAIR_FLOWS_SQL),
+    (staging.dedupe_row_number, staging.DEDUPE_ROW_NUMBER_SQL),
+    (staging.union_services, staging.UNION_SERVICES_SQL),
 ]
 
 

@@ -207,3 +207,7 @@ def test_sliding_count_prints_to_console(spark, small_dir, scratch, capfd):
     query.awaitTermination()
     assert query.lastProgress is not None
     assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming.ConsoleTable")
+
+
+def test_stream_source_captures_every_message(spark, odd_dir):
+    assert_same(rides.stream_source(spark, odd_dir), odd_dir, rides.STREAM_SOURCE_SQL)
