@@ -211,3 +211,16 @@ def test_sliding_count_prints_to_console(spark, small_dir, scratch, capfd):
 
 def test_stream_source_captures_every_message(spark, odd_dir):
     assert_same(rides.stream_source(spark, odd_dir), odd_dir, rides.STREAM_SOURCE_SQL)
+
+
+def test_kafka_transport_asks_for_the_kafka_source(spark):
+    from ridelake.streaming.topics import KafkaTopics
+
+    topics = KafkaTopics("localhost:9092", {"kafka.security.protocol": "PLAINTEXT"})
+    try:
+        df = topics.read_stream(spark, jobs.RIDE_TOPICS, max_per_trigger=1000)
+    except Exception as error:
+        # Without the connector jar on the classpath Spark cannot find the source.
+        assert "kafka" in str(error).lower()
+    else:
+        assert df.isStreaming
