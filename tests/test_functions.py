@@ -23,6 +23,7 @@ from ridelake.functions.timestamps import instant_as_wall_time, wall_time_as_ins
 
 
 def test_parse_time_text_lenient(spark):
+    # Made-up time texts, several deliberately malformed.
     texts = ["2019-01-01 00:10:00", "2019-02-30 00:00:00", "", "NULL", "2019-01-01T00:10:00",
              "2019-1-1 00:10:00", " 2019-01-01 00:10:00", None, "2019-12-31 23:59:59"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -34,12 +35,14 @@ def test_parse_time_text_lenient(spark):
 def test_parse_time_text_strict_fails_on_bad_text(spark):
     ok = spark.createDataFrame([("2019-01-01 00:10:00",), (None,)], "t string")
     assert ok.select(parse_time_text("t", strict=True)).count() == 2
+    # Made-up text with an impossible date.
     bad = spark.createDataFrame([("2019-01-01 00:10:00",), ("2019-02-30 00:00:00",)], "t string")
     with pytest.raises(Exception, match="unparsable time text"):
         bad.select(parse_time_text("t", strict=True).alias("p")).collect()
 
 
 def test_whole_number_and_validity(spark):
+    # Made-up id texts, several deliberately malformed.
     texts = ["7", "7.0", "7.00", " 7 ", "", "  ", "12.5", "abc", "7.", None, "-3", "99999999999999999999"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(whole_number("t").alias("v"), is_whole_or_blank("t").alias("ok")).collect()

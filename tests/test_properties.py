@@ -1,4 +1,7 @@
-"""Property tests: parsers against plain-Python definitions, codecs round-trip."""
+"""Property tests: parsers against plain-Python definitions, codecs round-trip.
+
+All inputs are generated for the tests, many of them deliberately malformed.
+"""
 
 from __future__ import annotations
 
