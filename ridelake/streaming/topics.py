@@ -81,13 +81,19 @@ class FolderTopics:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        path = self.source or self.topic_path(topics[0])
-        return reader.parquet(path).where(F.col("topic").isin(topics))
+        return reader.parquet(self._read_path(topics)).where(F.col("topic").isin(topics))
+
+    def _read_path(self, topics: list[str]) -> str:
+        """The source glob, or a glob over the requested topics' folders."""
+        if self.source:
+            return self.source
+        if len(topics) == 1:
+            return self.topic_path(topics[0])
+        return f"{self.root.rstrip('/')}/{{{','.join(topics)}}}"
 
     def read(self, spark: SparkSession, topics: list[str]) -> DataFrame:
-        path = self.source or [self.topic_path(t) for t in topics]
-        paths = path if isinstance(path, list) else [path]
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(*paths).where(F.col("topic").isin(topics))
+        return (spark.read.schema(MESSAGE_SCHEMA).parquet(self._read_path(topics))
+                .where(F.col("topic").isin(topics)))
 
     def read_published(self, spark: SparkSession, topic: str) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.topic_path(topic))

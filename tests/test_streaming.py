@@ -224,3 +224,18 @@ def test_kafka_transport_asks_for_the_kafka_source(spark):
         assert "kafka" in str(error).lower()
     else:
         assert df.isStreaming
+
+
+def test_folder_topics_publish_and_stream_several_topics(spark, scratch):
+    topics = FolderTopics(root=f"{scratch}/topics")
+    # Made-up messages on two topics.
+    a = spark.createDataFrame([("1", "1, 2019-01-01 00:10:00")], "key string, value string")
+    b = spark.createDataFrame([("2", "2, 2019-01-01 00:20:00"), ("3", "x")], "key string, value string")
+    topics.publish(a, "rides_green")
+    topics.publish(b, "rides_fhv")
+    assert topics.read(spark, ["rides_green", "rides_fhv"]).count() == 3
+    folder = f"{scratch}/captured"
+    jobs.start_capture(spark, topics, ["rides_green", "rides_fhv"], folder, f"{scratch}/ckpt",
+                       trigger=AVAILABLE_NOW).awaitTermination()
+    got = sorted(r.key.decode() for r in spark.read.parquet(folder).select("key").collect())
+    assert got == ["1", "2", "3"]
