@@ -130,3 +130,17 @@ def test_dedupe_with_a_hot_key(spark):
     survivor = out.where("VendorID = 1").first()
     assert str(survivor.tpep_dropoff_datetime) == "2019-01-01 08:01:00"
     assert survivor.fare_amount == 0.0
+
+
+def test_error_verdict_fails_the_build_when_asked(spark, small_dir):
+    from ridelake.plans.quality import data_test_report, run_failed
+
+    failed = run_failed(data_test_report(spark, small_dir))
+    if failed:
+        with pytest.raises(RuntimeError, match="error verdict"):
+            warehouse.build_warehouse_models(spark, small_dir, work_dir(spark, "wh"),
+                                             fail_on_error=True)
+    else:
+        report = warehouse.build_warehouse_models(spark, small_dir, work_dir(spark, "wh"),
+                                                  fail_on_error=True)
+        assert report.count() == 7
