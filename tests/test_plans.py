@@ -76,3 +76,22 @@ def test_mart_aggregates_partially_before_the_shuffle(spark, small_dir):
     plan = plan_of(build_monthly_zone_revenue(_fact(spark, small_dir)))
     assert "partial_sum" in plan and "partial_count" in plan
     assert warehouse.MODEL_MATERIALIZATION["monthly_zone_revenue"] == "table"
+
+
+def test_broadcast_only_within_row_and_byte_limits(spark, small_dir):
+    from ridelake.operators.joins import bounded_broadcast
+
+    zones = tables.read_table(spark, small_dir, tables.ZONES)
+    facts = tables.read_table(spark, small_dir, tables.YELLOW)
+    ok = facts.join(bounded_broadcast(zones), facts["PULocationID"] == zones["LocationID"])
+    assert "BroadcastHashJoin" in plan_of(ok)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for limits in ({"row_limit": 100}, {"byte_limit": 1000}):
+            big = bounded_broadcast(zones, **limits)
+            joined = facts.join(big, facts["PULocationID"] == zones["LocationID"])
+            assert "BroadcastHashJoin" not in plan_of(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
