@@ -4,11 +4,11 @@ A text's set holds its distinct runs of five lower-cased words.  Texts with equa
 sets are merged first, so that a large group of copies costs one row.  Each
 remaining set gets 128 small registers.  A register keeps the smallest hash of its
 bucket as a count of leading zeros and a few bits after them.  Sets that agree on
-all five registers of a band become candidates.
+all five registers of a band belong to one cluster.
 
-Within a band, members are first compared with two pivots only, which joins large
-groups at the price of two links a member.  Only members that are still apart from
-their band's pivot are then compared with the rest of the band.
+Every link lies inside a cluster.  There, registers rule out most pairs, full sets
+decide the others, and sets that are already connected aren't compared again.  Large
+clusters are cut into blocks, and every two blocks are compared in a task of their own.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ BANDS = REGISTERS // BAND_ROWS
 MANTISSA_BITS = 9
 # Sets of up to 5 runs are 85% alike only if they are equal: 5 of 6 is 83%.
 SMALLEST_NEAR_SET = 6
+# Most sets, and most runs in them, that one block of a large cluster should hold.
+BLOCK_SETS = 2_000
+BLOCK_RUNS = 2_000_000
 
 _BUCKET_SEEDS = scramble(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 _BAND_SEEDS = scramble(np.arange(1001, 1001 + BANDS, dtype=np.uint64))
@@ -128,86 +131,71 @@ def bands(sets: DataFrame) -> DataFrame:
     return sets.where("registers IS NOT NULL").select("node", "registers").mapInArrow(run, "band long, node long")
 
 
-def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose registers don't rule out the wanted similarity.
+def link_members(sizes: np.ndarray, marks: np.ndarray, found: list[np.ndarray],
+                 blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of a cluster, as few as that takes.
 
-    The margin of five standard deviations loses fewer than one link in a million.
+    ``marks`` holds a row of registers for each set.  If there are two blocks, only
+    sets of different blocks are compared.
     """
     wanted = SIMILAR_PERCENT / 100
+    # Five standard deviations below: this loses fewer than one link in a million.
     least = wanted - 5 * (wanted * (1 - wanted) / REGISTERS) ** 0.5
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4096):
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                           for c in ("left", "right"))
-            sizes = [batch.column(c).to_numpy() for c in ("left_size", "right_size")]
-            near = pa.array(estimated_similarity(left, right, *sizes) >= least)
-            yield batch.select(["a", "b"]).filter(near)
-
-    left = sets.select(F.col("node").alias("a"), F.col("registers").alias("left"), F.col("n_shingles").alias("left_size"))
-    right = sets.select(F.col("node").alias("b"), F.col("registers").alias("right"), F.col("n_shingles").alias("right_size"))
-    sizes_fit = (100 * F.least("left_size", "right_size") >= SIMILAR_PERCENT * F.greatest("left_size", "right_size"))
-    return (pairs.join(left, "a").join(right, "b").where(sizes_fit)
-            .select("a", "b", "left", "right", "left_size", "right_size").mapInArrow(run, "a long, b long"))
+    group = np.arange(len(found))
+    across = blocks.min() != blocks.max()
+    links = []
+    for i in range(len(found) - 1):
+        rest = slice(i + 1, None)
+        near = estimated_similarity(marks[i], marks[rest], sizes[i], sizes[rest])
+        fits = 100 * np.minimum(sizes[i], sizes[rest]) >= SIMILAR_PERCENT * np.maximum(sizes[i], sizes[rest])
+        if across:
+            fits &= blocks[rest] != blocks[i]
+        others = np.flatnonzero(fits & (near >= least))
+        others = i + 1 + others[np.argsort(-near[others], kind="stable")]
+        # The most alike few first: they often connect the set with all the others.
+        for some in (others[:4], others[4:]):
+            some = some[group[some] != group[i]]
+            if not len(some):
+                continue
+            runs = np.concatenate([found[j] for j in some])
+            place = np.minimum(np.searchsorted(found[i], runs), len(found[i]) - 1)
+            starts = np.concatenate(([0], np.cumsum(sizes[some])[:-1]))
+            shared = np.add.reduceat((found[i][place] == runs).astype(np.int64), starts)
+            for j in some[100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes[some] - shared)]:
+                if group[j] != group[i]:
+                    links.append((i, int(j)))
+                    group[group == group[j]] = group[i]
+    return links
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough.
-
-    Each set is rebuilt from the text of one of its documents, found by id and text
-    hash, because ids may repeat.
-    """
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            members = pa.array([shingle_set(t).tobytes() for t in texts_of(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), members], names=["node", "members"])
+def near_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect every group of similar sets."""
+    rows = written(bands(sets), "bands")
+    shared = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    stars = rows.join(shared, "band").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    clusters = written(connected_components(stars).join(sets.drop("key_high", "key_low"), "node"), "clusters")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            near = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
-                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                both = np.sort(np.concatenate([left, right]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                near.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    places = sets.join(wanted, "node").select("node", "doc_id", "text_hash")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_RUNS))
+    large = clusters.groupBy("component").agg(blocks.cast("int").alias("blocks")).where("blocks > 1")
+    own = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int")
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    # Ids may repeat, so a set's text is found by id and hash.
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    members = written(places.join(texts, same).select("node", "text").dropDuplicates(["node"])
-                      .mapInArrow(rebuild, "node long, members binary"), "members")
-    left = members.select(F.col("node").alias("a"), F.col("members").alias("left"))
-    right = members.select(F.col("node").alias("b"), F.col("members").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
-
-
-def ordered(left: str, right: str) -> list[F.Column]:
-    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
-
-
-def near_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between different sets that connect every group of similar ones."""
-    rows = written(bands(sets), "bands")
-    shared = written(rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                     .where("low < high"), "shared-bands")
-    members = written(rows.join(shared, "band"), "band-members")
-    stars = members.where("node != low").select(*ordered("node", "low")).union(
-        members.where("node != high").select(*ordered("node", "high"))).distinct()
-    tried = written(likely(stars, sets), "pivot-pairs")
-    links = written(confirmed(tried, sets, docs), "pivot-links")
-
-    groups = connected_components(links)
-    placed = members.join(groups, "node", "left").select(
-        "band", "node", "low", F.coalesce("component", "node").alias("component"))
-    pivots = placed.where("node = low").select("band", F.col("component").alias("main"))
-    apart = placed.join(pivots, "band").where("component != main").select(
-        "band", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    rest = (placed.join(apart, "band").where("component != other_component")
-            .select(*ordered("node", "other")).distinct().join(tried, ["a", "b"], "left_anti"))
-    more = written(likely(rest, sets), "further-pairs")
-    return links if more.isEmpty() else links.union(confirmed(more, sets, docs))
+    members = (clusters.join(texts, same).dropDuplicates(["node"]).join(large, "component", "left")
+               .withColumn("own", own)
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+               .select("component", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
+                       "own", "node", "registers", "text"))
+
+    def link(table: pa.Table) -> pa.Table:
+        found = [shingle_set(t) for t in texts_of(table.column("text"))]
+        marks = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        links = link_members(np.array([len(s) for s in found]), marks, found, table.column("own").to_numpy())
+        nodes = table.column("node").to_numpy()
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
+
+    return members.groupBy("component", "left", "right").applyInArrow(link, "a long, b long")
 
 
 def mark_near_copies(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def texts_of(column: pa.Array) -> list[bytes]:
+def texts_of(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 texts of a string column; a null text is empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 

@@ -80,6 +80,13 @@ def test_groups_of_made_up_texts(spark):
     assert marked(docs.repartition(3)) == sorted(groups_by_brute_force(rows), key=repr)
 
 
+def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SETS", 5)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert marked(docs) == sorted(groups_by_brute_force(rows), key=repr)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, document string")
