@@ -2,13 +2,16 @@
 
 Runs one job over a folder of raw tables and either prints its first rows or
 writes the whole result as Parquet (``--out``), which is what a scheduled run
-on a cluster would do.
+on a cluster would do.  A run whose data tests give an error verdict ends with a
+non-zero exit code.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +22,7 @@ from ridelake.streaming import rides
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
-    "build_warehouse_models": warehouse.build_warehouse_models,
+    "build_warehouse_models": partial(warehouse.build_warehouse_models, fail_on_error=True),
     "monthly_zone_revenue": warehouse.monthly_zone_revenue,
     "zone_pair_flows": warehouse.zone_pair_flows,
     "fact_trips": warehouse.fact_trips,
@@ -59,4 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    failed = args.job == "data_test_report" and quality.run_failed(result)
     spark.stop()
+    if failed:
+        sys.exit("data tests failed with an error verdict")

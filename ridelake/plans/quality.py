@@ -13,7 +13,6 @@ green trips, which is ``error``.  A failing ``error`` test marks a run failed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from ridelake.operators.joins import bounded_broadcast
 from ridelake.plans.services import GREEN, YELLOW
 from ridelake.plans.staging import STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL, stage_trips
 from ridelake.plans.zones import build_dim_zones
+from ridelake.session import written
 
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
 LOCATION_COLUMNS = ["pickup_locationid", "dropoff_locationid"]
@@ -39,19 +39,13 @@ DECLARED_TESTS = {
 }
 
 
-def _staged_models(spark: SparkSession, tables_dir: str,
-                   persist: bool = False) -> dict[str, DataFrame]:
-    """Both staging models; with ``persist`` kept in executor memory/disk.
+TESTED_COLUMNS = ["tripid", *LOCATION_COLUMNS, "payment_type"]
 
-    Persisting pays off when several tests read a model.  ``persist`` (unlike
-    a local checkpoint) keeps the lineage, so a lost executor's blocks are
-    simply recomputed.
-    """
-    out = {}
-    for service in (GREEN, YELLOW):
-        staged = stage_trips(tables.read_table(spark, tables_dir, service.table), service)
-        out[service.stage_view] = staged.persist(StorageLevel.MEMORY_AND_DISK) if persist else staged
-    return out
+
+def _staged_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Both staging models."""
+    return {service.stage_view: stage_trips(tables.read_table(spark, tables_dir, service.table), service)
+            for service in (GREEN, YELLOW)}
 
 
 def _lookup_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +162,9 @@ def check_accepted_payment_types(spark: SparkSession, tables_dir: str) -> DataFr
 
 def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten declared tests graded as pass, warn or error."""
-    models = _staged_models(spark, tables_dir, persist=True)
+    # Two passes read each model, so the few tested columns are computed once and stored.
+    models = {name: written(model.select(*TESTED_COLUMNS), f"tested-{name}")
+              for name, model in _staged_models(spark, tables_dir).items()}
     dim = build_dim_zones(tables.read_table(spark, tables_dir, tables.ZONES))
     return run_data_tests(models["stg_green_trips"], models["stg_yellow_trips"], dim)
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import tables
@@ -41,7 +40,7 @@ from ridelake.plans.staging import (
     stage_trips,
 )
 from ridelake.plans.zones import DIM_ZONES_SQL, build_dim_zones
-from ridelake.session import work_dir
+from ridelake.session import shared_dir, written
 from ridelake.sinks.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,14 +63,27 @@ class BuiltModels:
     models: dict[str, DataFrame]
 
 
+def publish_lookup(warehouse: Warehouse, lookup: DataFrame) -> DataFrame:
+    """The zone lookup as a table of its own, its ids typed as numbers."""
+    typed = lookup.withColumn("LocationID", lookup["LocationID"].cast("int"))
+    return warehouse.publish_table(typed, "taxi_zone_lookup")
+
+
+def published_root(spark: SparkSession) -> str:
+    """Where published tables live unless a run names another folder.
+
+    It is the same on every run, so a rebuild replaces the last copy of a table.
+    """
+    return f"{shared_dir(spark)}/warehouse"
+
+
 def build_models(spark: SparkSession, tables_dir: str, warehouse_root: str,
                  keep_staging: bool = False) -> BuiltModels:
     """Publish every model; each one is built only from models already published.
 
-    With ``keep_staging`` the staging views are also persisted (memory and
-    disk) so that the core models, the size report and the data tests all
-    reuse one computation of each; the caller unpersists them when done.
-    Persisting keeps lineage, so lost executor blocks are recomputed.
+    With ``keep_staging`` the staging rows are written to the shared folder once and
+    the views read them there, so that the core models, the size report and the data
+    tests all reuse one computation.
     """
     wh = Warehouse(spark, warehouse_root)
 
@@ -82,11 +94,11 @@ def build_models(spark: SparkSession, tables_dir: str, warehouse_root: str,
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         if keep_staging and MODEL_MATERIALIZATION[name] == "view":
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            df = written(df, name)
         m[name] = wh.publish(df, name, MODEL_MATERIALIZATION[name])
         return m[name]
 
-    dim = publish("dim_zones", build_dim_zones(read(tables.ZONES)))
+    dim = publish("dim_zones", build_dim_zones(publish_lookup(wh, read(tables.ZONES))))
     green = publish("stg_green_trips", stage_trips(read(GREEN.table), GREEN))
     yellow = publish("stg_yellow_trips", stage_trips(read(YELLOW.table), YELLOW))
     fhv = publish("stg_fhv_trips", stage_fhv(read(tables.FHV)))
@@ -112,17 +124,12 @@ def build_warehouse_models(spark: SparkSession, tables_dir: str,
     error verdict marks the run failed: it is logged, and raised when
     ``fail_on_error`` is set.
     """
-    root = warehouse_root or work_dir(spark, "warehouse")
-    built = build_models(spark, tables_dir, root, keep_staging=True)
-    try:
-        report = model_size_report(spark, built)
-        tests = run_data_tests(built.models["stg_green_trips"],
-                               built.models["stg_yellow_trips"], built.models["dim_zones"])
-        published = built.warehouse.publish_table(tests, "data_test_report")
-    finally:
-        for name, materialized in MODEL_MATERIALIZATION.items():
-            if materialized == "view":
-                built.models[name].unpersist()
+    built = build_models(spark, tables_dir, warehouse_root or published_root(spark),
+                         keep_staging=True)
+    report = model_size_report(spark, built)
+    tests = run_data_tests(built.models["stg_green_trips"],
+                           built.models["stg_yellow_trips"], built.models["dim_zones"])
+    published = built.warehouse.publish_table(tests, "data_test_report")
     failed = published.where("status = 'error'").limit(1).count() > 0
     if failed:
         log.warning("data tests: at least one error verdict; the build run is marked failed")
@@ -132,15 +139,15 @@ def build_warehouse_models(spark: SparkSession, tables_dir: str,
 
 
 def _published_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Build the models a single model needs and publish it in a fresh warehouse."""
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+    """Build what a single model needs and publish it, replacing its last copy."""
+    wh = Warehouse(spark, published_root(spark))
 
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, tables_dir, name)
 
-    dim = build_dim_zones(read(tables.ZONES))
     if name == "dim_zones":
-        return wh.publish_table(dim, name)
+        return wh.publish_table(build_dim_zones(publish_lookup(wh, read(tables.ZONES))), name)
+    dim = build_dim_zones(read(tables.ZONES))
     if name == "fact_fhv_trips":
         return wh.publish_table(build_fact_fhv_trips(stage_fhv(read(tables.FHV)), dim), name)
     fact = build_fact_trips(stage_trips(read(GREEN.table), GREEN),

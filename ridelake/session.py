@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediates.
 
     Read from ``spark.checkpoint.dir`` (or the checkpoint folder set on the
-    SparkContext).  Only when neither exists, as on a laptop or in tests, is a
-    fresh folder made and registered as the checkpoint folder.
+    SparkContext).  Only when neither exists and Spark runs on this machine alone, is a
+    fresh folder made and registered as the checkpoint folder.  On a cluster, executors
+    wouldn't see it, so there the setting is required.
     """
     global _fallback_dir
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
@@ -76,6 +77,9 @@ def shared_dir(spark: SparkSession) -> str:
         context = None
     if context is not None and context.getCheckpointDir():
         return context.getCheckpointDir().rstrip("/")
+    master = spark.conf.get("spark.master", "local")
+    if not master.split("[")[0] == "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors of {master} share")
     if _fallback_dir is None:
         _fallback_dir = tempfile.mkdtemp(prefix="ridelake-")
         log.info("no checkpoint folder configured; using %s", _fallback_dir)
@@ -85,6 +89,17 @@ def shared_dir(spark: SparkSession) -> str:
     return _fallback_dir
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new folder under the shared one and read it back.
+
+    What follows then starts from files that every executor sees: nothing is computed
+    twice, and a lost executor costs only its own running tasks.
+    """
+    path = work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -147,12 +147,23 @@ def decode_ride_json(messages: DataFrame, value: str = "value") -> DataFrame:
     The object is read with every field as text (a nested value keeps its
     JSON text), then each field is typed on its own: broken JSON, a missing
     key, JSON null or a value of the wrong type gives NULL for that field.
+    A text may be a JSON string or number, but no list, object or boolean.
     """
-    text_schema = ", ".join(f"`{name}` string" for name in RIDE_COLUMNS)
-    parsed = messages.withColumn("__ride", F.from_json(message_text(value), text_schema))
+    def read(kinds: str) -> Column:
+        # As the only element of a list, text behind the object makes the JSON invalid.
+        listed = F.from_json(F.concat(F.lit("["), message_text(value), F.lit("]")),
+                             f"array<struct<{kinds}>>", {"allowSingleQuotes": "false"})
+        return F.when(F.size(listed) == 1, F.get(listed, 0))
+
+    parsed = messages.withColumns({
+        "__ride": read(", ".join(f"`{name}`: string" for name in RIDE_COLUMNS)),
+        "__kinds": read(", ".join(f"`{name}`: variant" for name, kind in RIDE_FIELDS if kind == "string"))})
     out = []
     for name, type_name in RIDE_FIELDS:
         raw = F.col(f"__ride.{name}")
+        if type_name == "string":
+            kind = F.schema_of_variant(F.col(f"__kinds.{name}"))
+            raw = F.when(~kind.rlike("^(ARRAY|OBJECT|BOOLEAN)"), raw)
         if type_name == "timestamp_ntz":
             c = _json_time(raw)
         elif name in CODE_TEXT_FIELDS:

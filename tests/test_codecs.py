@@ -132,3 +132,22 @@ def test_decode_ride_json_matches_sql(spark, odd_dir):
 
 def test_encode_keyed_matches_sql(spark, odd_dir):
     assert_same(rides.encode_keyed_rides(spark, odd_dir), odd_dir, rides.ENCODE_KEYED_RIDES_SQL)
+
+
+def test_json_of_wrong_types_gives_nulls(spark):
+    """Made-up messages: wrong types, other quotes, text behind the object."""
+    good = '{"vendor_id": "1", "store_and_fwd_flag": "N", "pu_location_id": 7}'
+    cases = {
+        good: ("1", "N", 7),
+        '{"vendor_id": 2, "store_and_fwd_flag": true, "pu_location_id": "8"}': ("2", None, 8),
+        '{"vendor_id": ["1"], "store_and_fwd_flag": {"a": 1}, "pu_location_id": [7]}': (None, None, None),
+        "{'vendor_id': '1'}": (None, None, None),
+        good + " junk": (None, None, None),
+        good + ", " + good: (None, None, None),
+        "[" + good + "]": (None, None, None),
+        '"text"': (None, None, None),
+        "": (None, None, None),
+    }
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "offset long, value string")
+    got = decode_ride_json(rows).orderBy("offset").collect()
+    assert [(r.vendor_id, r.store_and_fwd_flag, r.pu_location_id) for r in got] == list(cases.values())
