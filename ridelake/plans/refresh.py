@@ -10,21 +10,22 @@ in the mart, so loading the same files again changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import tables
 from ridelake.functions import month_start
-from ridelake.operators.joins import bounded_broadcast
+from ridelake.functions.timestamps import wall_time_literal
 from ridelake.plans.facts import build_fact_trips
 from ridelake.plans.marts import MART_COLUMNS, MART_SCHEMA, build_monthly_zone_revenue
-from ridelake.plans.services import GREEN, YELLOW
+from ridelake.plans.services import GREEN, YELLOW, TripService
 from ridelake.plans.staging import stage_trips
 from ridelake.plans.zones import build_dim_zones
 from ridelake.session import work_dir
+from ridelake.sinks.files import path_exists, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -43,66 +44,77 @@ class MonthlyRevenueMart:
 
     # ---- state
 
-    def loaded_files(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "source_file string")
+    def loaded_files(self) -> list[str]:
+        """Names of the source files in the mart: one per service and month, so a short list."""
+        if path_exists(self.spark, self.ledger_path):
+            rows = self.spark.read.parquet(self.ledger_path).distinct().collect()
+            return sorted(r.source_file for r in rows)
+        if path_exists(self.spark, self.mart_path):
+            raise RuntimeError(f"{self.mart_path} exists without its list of loaded files")
+        return []
 
     def mart(self) -> DataFrame:
-        try:
-            stored = self.spark.read.parquet(self.mart_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.mart_path):
             return self.spark.createDataFrame([], MART_SCHEMA)
-        return stored.select(*MART_COLUMNS)
+        return self.spark.read.schema(MART_SCHEMA).parquet(self.mart_path).select(*MART_COLUMNS)
 
     # ---- refresh
 
     def _raw(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.tables_dir, name)
 
-    def _fact(self, green: DataFrame, yellow: DataFrame) -> DataFrame:
-        dim = build_dim_zones(self._raw(tables.ZONES))
-        return build_fact_trips(stage_trips(green, GREEN), stage_trips(yellow, YELLOW), dim)
+    def _touched_months(self, service: TripService, files: list[str]) -> list[dt.datetime]:
+        """First days of the months in which the files' trips were picked up."""
+        months = (self._raw(service.table).where(F.col("source_file").isin(files))
+                  .select(month_start(service.pickup).alias("month")).distinct().collect())
+        return sorted(r.month for r in months if r.month is not None)
+
+    def _month_rows(self, service: TripService, files: list[str], months: list[dt.datetime]) -> DataFrame:
+        """Loaded rows of the given months; both filters reach the scan as literals."""
+        in_months = F.lit(False)
+        for first, after in month_ranges(months):
+            pickup = F.col(service.pickup)
+            in_months = in_months | ((pickup >= wall_time_literal(first)) & (pickup < wall_time_literal(after)))
+        return self._raw(service.table).where(F.col("source_file").isin(files) & in_months)
 
     def refresh(self, new_files: list[str] | DataFrame) -> DataFrame:
         """Load ``new_files`` (names, or a DataFrame with a ``source_file``
         column) and replace the mart partitions they touch."""
         if isinstance(new_files, DataFrame):
-            files = new_files.select("source_file").distinct()
-        else:
-            files = self.spark.createDataFrame([(f,) for f in sorted(set(new_files))],
-                                               "source_file string")
-        fresh = files.join(self.loaded_files(), "source_file", "left_anti")
-        if fresh.limit(1).count() == 0:
+            new_files = [r.source_file for r in new_files.select("source_file").distinct().collect()]
+        known = self.loaded_files()
+        fresh = sorted(set(new_files) - set(known))
+        if not fresh:
             log.info("no new source files; the mart is unchanged")
             return self.mart()
-        loaded = fresh.unionByName(self.loaded_files())
-        fresh_b = bounded_broadcast(fresh, name="new source files")
-        loaded_b = bounded_broadcast(loaded, name="loaded source files")
-
-        per_service = []
-        for service in (GREEN, YELLOW):
-            raw = self._raw(service.table)
-            touched = (raw.join(fresh_b, "source_file", "left_semi")
-                          .select(month_start(service.pickup).alias("__month")).distinct())
-            touched_b = bounded_broadcast(touched, name="touched months")
-            rows = (raw.join(loaded_b, "source_file", "left_semi")
-                       .join(touched_b, month_start(service.pickup) == touched_b["__month"],
-                             "left_semi"))
-            per_service.append(rows)
-        fact = self._fact(*per_service)
+        touched = {service: self._touched_months(service, fresh) for service in (GREEN, YELLOW)}
+        green, yellow = (stage_trips(self._month_rows(service, known + fresh, months), service)
+                         for service, months in touched.items())
+        fact = build_fact_trips(green, yellow, build_dim_zones(self._raw(tables.ZONES)))
         refreshed = (build_monthly_zone_revenue(fact)
                      .withColumn("month_date", F.to_date("revenue_month")))
         # One task per (service, month): one file per partition folder instead
         # of one per aggregation task and month.  Mart rows are few per month.
-        (refreshed.repartition(*MART_PARTITIONS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*MART_PARTITIONS).parquet(self.mart_path))
-        fresh.write.mode("append").parquet(self.ledger_path)
+        replace_partitions(refreshed.repartition(*MART_PARTITIONS), self.mart_path, MART_PARTITIONS,
+                           [(service.label, month.date()) for service, months in touched.items()
+                            for month in months])
+        (self.spark.createDataFrame([(f,) for f in fresh], "source_file string").coalesce(1)
+         .write.mode("append").parquet(self.ledger_path))
         return self.mart()
 
 
+def month_ranges(months: list[dt.datetime]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """(first instant, first instant after) of each run of neighbouring months."""
+    ranges: list[tuple[dt.datetime, dt.datetime]] = []
+    for first in sorted(months):
+        after = (first + dt.timedelta(days=32)).replace(day=1)
+        if ranges and ranges[-1][1] == first:
+            ranges[-1] = (ranges[-1][0], after)
+        else:
+            ranges.append((first, after))
+    return ranges
+
+
 def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct source file names of the green and yellow tables (one per month)."""
     return (tables.read_table(spark, tables_dir, GREEN.table).select("source_file")
