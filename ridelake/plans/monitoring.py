@@ -13,7 +13,6 @@ from ridelake.plans.staging import (
     STG_GREEN_TRIPS_SQL,
     STG_YELLOW_TRIPS_SQL,
     stage_fhv,
-    stage_trips,
 )
 
 
@@ -22,14 +21,17 @@ def daily_trips_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     and raw high-volume trips.  Rows without a pickup time are left out.
 
     Each service is counted per day on its own (partial aggregation before
-    the shuffle), and the four small daily series are stacked.
+    the shuffle), and the four small daily series are stacked.  Staging keeps one
+    green or yellow trip per vendor and pickup second, so counting those pairs
+    gives its rows without shuffling whole trips.
     """
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, tables_dir, name)
 
     sources = [
-        ("Green", stage_trips(read(GREEN.table), GREEN)),
-        ("Yellow", stage_trips(read(YELLOW.table), YELLOW)),
+        *[(service.label, read(service.table).where(F.col("VendorID").isNotNull())
+           .select("VendorID", F.col(service.pickup).alias("pickup_datetime")).distinct())
+          for service in (GREEN, YELLOW)],
         ("FHV", stage_fhv(read(tables.FHV))),
         ("HVFHV", read(tables.HVFHV)),
     ]
@@ -46,13 +48,17 @@ def daily_trips_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _trip_key_repeats(raw: DataFrame, label: str, pickup: str) -> DataFrame:
     """Keys held by several raw rows, with their row and distinct-row counts.
 
-    Rows are first grouped whole: exact repeats collapse on each map task, and
-    the shuffle hashes the full row, so even a key shared by a huge number of
-    different rows spreads over many tasks.  The second grouping, by key,
-    sees one small row per distinct trip row and aggregates partially too.
+    Repeated keys are found from their two columns alone.  Only their rows are then
+    grouped whole: exact repeats collapse on each map task, and the shuffle hashes
+    the full row, so even a key shared by a huge number of different rows spreads
+    over many tasks.  The second grouping, by key, sees one small row per distinct
+    trip row and aggregates partially too.
     """
     keys = ["VendorID", pickup]
-    with_vendor = raw.where(F.col("VendorID").isNotNull())
+    repeated = (raw.groupBy(F.col("VendorID").alias("__vendor"), F.col(pickup).alias("__pickup"))
+                   .agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1"))
+    same = (F.col("VendorID") == F.col("__vendor")) & F.col(pickup).eqNullSafe(F.col("__pickup"))
+    with_vendor = raw.join(repeated, same, "left_semi")
     per_row = with_vendor.groupBy(*with_vendor.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = (per_row.groupBy(*keys)
                       .agg(F.sum("__copies").cast("bigint").alias("rows"),

@@ -133,8 +133,19 @@ def trial_run(staged: DataFrame, n: int = 100, enabled: bool = True) -> DataFram
 
 def stg_trips_trial_run(spark: SparkSession, tables_dir: str, n: int = 100,
                         enabled: bool = True) -> DataFrame:
-    """Green staging in trial mode: only ``n`` staged rows (which ones is open)."""
-    staged = stage_trips(tables.read_table(spark, tables_dir, GREEN.table), GREEN)
+    """Green staging in trial mode: only ``n`` staged rows (which ones is open).
+
+    Staging keeps one row per vendor and pickup second, so the trial picks ``n`` such
+    keys first and stages only their rows.
+    """
+    raw = tables.read_table(spark, tables_dir, GREEN.table)
+    if enabled:
+        keys = (raw.where(F.col("VendorID").isNotNull())
+                .select(F.col("VendorID").alias("__vendor"), F.col(GREEN.pickup).alias("__pickup"))
+                .distinct().limit(n))
+        same = (F.col("VendorID") == F.col("__vendor")) & F.col(GREEN.pickup).eqNullSafe(F.col("__pickup"))
+        raw = raw.join(F.broadcast(keys), same, "left_semi")
+    staged = stage_trips(raw, GREEN)
     return trial_run(staged, n, enabled)
 
 
