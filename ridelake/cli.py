@@ -4,6 +4,11 @@ Runs one job over a folder of raw tables and either prints its first rows or
 writes the whole result as Parquet (``--out``), which is what a scheduled run
 on a cluster would do.  A run whose data tests give an error verdict ends with a
 non-zero exit code.
+
+Two commands take other arguments:
+
+* ``python -m ridelake ingest CSV URL TABLE`` loads a CSV file into a database table;
+* ``python -m ridelake stream NAME BROKERS CHECKPOINT`` runs a stream until it is stopped.
 """
 
 from __future__ import annotations
@@ -14,10 +19,21 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.plans import analyses, conversions, monitoring, quality, refresh, staging, warehouse
+from ridelake.plans import (
+    analyses,
+    conversions,
+    ingest,
+    monitoring,
+    quality,
+    refresh,
+    staging,
+    warehouse,
+)
 from ridelake.session import build_session
-from ridelake.streaming import rides
+from ridelake.streaming import jobs, rides
+from ridelake.streaming.topics import KafkaTopics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,7 +63,47 @@ JOBS: dict[str, Job] = {
 }
 
 
+STREAMS: dict[str, Callable[..., StreamingQuery]] = {
+    "merge_republish": jobs.start_merge_republish,
+    "sliding_count": jobs.start_sliding_count,
+    "windowed_publish": jobs.start_windowed_publish,
+}
+
+
+def ingest_main(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="ridelake ingest")
+    parser.add_argument("csv", help="CSV file with a header, plain or gzip")
+    parser.add_argument("url", help="JDBC address of the database")
+    parser.add_argument("table", help="table to replace")
+    parser.add_argument("--time-columns", default="tpep_pickup_datetime,tpep_dropoff_datetime",
+                        help="comma-separated columns to read as times")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master, app_name="ridelake-ingest")
+    rows = ingest.ingest_csv_to_database(spark, args.csv, args.url, args.table,
+                                         args.time_columns.split(","))
+    print(f"{rows} rows loaded into {args.table}")
+
+
+def stream_main(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="ridelake stream")
+    parser.add_argument("name", choices=sorted(STREAMS))
+    parser.add_argument("brokers", help="Kafka bootstrap servers")
+    parser.add_argument("checkpoint", help="folder of this stream's checkpoint")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master, app_name=f"ridelake-{args.name}")
+    STREAMS[args.name](spark, KafkaTopics(args.brokers), args.checkpoint).awaitTermination()
+
+
+COMMANDS = {"ingest": ingest_main, "stream": stream_main}
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in COMMANDS:
+        COMMANDS[argv[0]](argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder with one Parquet file per raw table")
