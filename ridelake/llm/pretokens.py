@@ -6,38 +6,71 @@ cut there: the pieces' ids in a row are the ids of the whole text.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WHITE_RUN = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-CACHE_WORDS = 400_000
+# A word of Latin letters and what follows it.  The encoding always cuts between letters and
+# ASCII marks, so words are encoded once, whatever marks stand behind them.
+WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~][\x00-\U0010FFFF]*)")
+CACHE_PIECES = 300_000
 
 
 def pieces_of(text: str) -> list[str]:
-    """The text cut before every single space; runs of white space stay whole."""
-    first, *rest = SINGLE_SPACE.split(text) if WHITE_RUN.search(text) else text.split(" ")
-    return [first, *[" " + piece for piece in rest]]
+    """The text cut at every single space, which belongs to the piece behind it; runs of
+    white space stay whole."""
+    return SINGLE_SPACE.split(text) if WHITE_RUN.search(text) else text.split(" ")
 
 
 class WordCache:
-    """Encodes texts, with the ids of up to some 400,000 pieces at hand."""
+    """Encodes texts, with the ids of pieces met lately at hand.
+
+    When 300,000 pieces have come in, they become the older half of the cache; pieces
+    of that half which are met again move to the newer one, the others are forgotten.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one worker per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def ids_of(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Add pieces that aren't known yet."""
+        marked = {piece: found.groups() for piece in pieces if (found := WORD_AND_MARKS.fullmatch(piece))}
+        plain = (pieces - marked.keys()) | ({word for word, _ in marked.values()} - self.known.keys())
+        plain = list(plain)
+        self.known.update(zip(plain, self.ids_of([" " + piece for piece in plain])))
+        marks = list({rest for _, rest in marked.values()})
+        rests = dict(zip(marks, self.ids_of(marks)))
+        self.known.update((piece, self.known[word] + rests[rest]) for piece, (word, rest) in marked.items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null is empty."""
         cut = [pieces_of(text or "") for text in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        if len(self.known) > CACHE_PIECES:
+            self.known, self.older = {}, self.known
+        new = set().union(*cut) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        self.learn(new - again)
+        firsts = self.ids_of([pieces[0] for pieces in cut])
+        return [first + b"".join(map(self.known.__getitem__, islice(pieces, 1, None)))
+                for first, pieces in zip(firsts, cut)]
+
+
+@functools.lru_cache(maxsize=1)
+def shared_cache(rules: str) -> WordCache:
+    """One cache per worker process, kept from task to task."""
+    return WordCache(Tokenizer.from_str(rules))

@@ -27,11 +27,10 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ridelake.llm.pretokens import WordCache
-from ridelake.llm.text import documents, extended, slices, written
-from ridelake.session import work_dir
+from ridelake.llm.pretokens import shared_cache
+from ridelake.llm.text import documents, extended, slices
+from ridelake.session import work_dir, written
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -128,7 +127,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str) -> DataFram
         rules = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(Tokenizer.from_str(rules))
+        cache = shared_cache(rules)
         writer, place = None, 0
         for batch in slices(batches):
             rows = []
