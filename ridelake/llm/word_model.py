@@ -24,11 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import documents, slices, texts_of, word_hashes, written
+from ridelake.llm.text import documents, slices, texts_of, word_hashes
+from ridelake.session import written
 
 CONTEXT_BITS, CLASS_BITS = 12, 6
 CONTEXTS, CLASSES = 1 << CONTEXT_BITS, 1 << CLASS_BITS
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
 BUCKET_BYTES = 32 << 20
 MOST_BUCKETS = 4096
 # The end of a text, which no word can equal.
@@ -64,7 +65,7 @@ def token_keys(text: bytes) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Documents in portions of some four million tokens: their rows, tokens each, and all keys."""
+    """Documents in portions of some two million tokens: their rows, tokens each, and all keys."""
     rows, keys, held = [], [], 0
     for batch in slices(batches):
         found = [token_keys(text) for text in texts_of(batch.column("text"))]
