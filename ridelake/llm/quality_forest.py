@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import documents, extended, slices, texts_of, window_hashes, written
+from ridelake.llm.text import documents, extended, slices, texts_of, window_hashes
+from ridelake.session import written
 from ridelake.tables import read_table
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -29,6 +30,9 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+# Plain words added to every text's features, so that few odd words don't condemn a short text.
+EXTRA_WORDS, EXTRA_CHARS = 40, 200
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEATURES = ["word_length", "symbol_share", "punctuation_share", "capital_share", "stutter_share"]
 
@@ -69,31 +73,9 @@ def measure(text: bytes) -> tuple[float, ...]:
     repeats = repeated_words(words)
     stutters = sum(map(eq, words, words[1:]))
     return (n_words, word_chars, symbols, dup_lines, repeats,
-            word_chars / n_words, symbols / word_chars, count(PUNCTUATION) / word_chars,
-            count(CAPITALS) / word_chars, stutters / n_words)
-
-
-def rule_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    keep: list[str] | None = None) -> DataFrame:
-    """Counts and features of every text, beside the id and the columns in ``keep``.
-
-    A null text counts as an empty one, whose statistics are all 0.
-    """
-    keep = [id_column] + (keep or [])
-    columns = [F.col(c) for c in keep]
-    schema = extended(docs.select(*columns), **dict.fromkeys(COUNTS, "long"),
-                      **dict.fromkeys(FEATURES, "double"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rows = np.array([measure(t) for t in texts_of(batch.column(len(keep)))], np.float64)
-            rows = rows.reshape(-1, len(COUNTS) + len(FEATURES))
-            arrays = [batch.column(i) for i in range(len(keep))]
-            arrays += [pa.array(rows[:, i].astype(np.int64)) for i in range(len(COUNTS))]
-            arrays += [pa.array(rows[:, i]) for i in range(len(COUNTS), rows.shape[1])]
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
-
-    return docs.select(*columns, F.col(text_column)).mapInArrow(run, schema)
+            (word_chars + EXTRA_CHARS) / (n_words + EXTRA_WORDS), symbols / (word_chars + EXTRA_CHARS),
+            count(PUNCTUATION) / (word_chars + EXTRA_CHARS), count(CAPITALS) / (word_chars + EXTRA_CHARS),
+            stutters / (n_words + EXTRA_WORDS))
 
 
 @dataclass
@@ -178,6 +160,33 @@ class QualityModel:
         return self.forest.score(rows)
 
 
+def rule_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    keep: list[str] | None = None, model: QualityModel | None = None) -> DataFrame:
+    """Counts and features of every text, beside the id and the columns in ``keep``.
+
+    With a ``model`` its scores are added as ``anomaly`` in the same pass.
+
+    A null text counts as an empty one, whose statistics are all 0.
+    """
+    keep = [id_column] + (keep or [])
+    columns = [F.col(c) for c in keep]
+    schema = extended(docs.select(*columns), **dict.fromkeys(COUNTS, "long"),
+                      **dict.fromkeys(FEATURES, "double"), **({"anomaly": "double"} if model else {}))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = np.array([measure(t) for t in texts_of(batch.column(len(keep)))], np.float64)
+            rows = rows.reshape(-1, len(COUNTS) + len(FEATURES))
+            arrays = [batch.column(i) for i in range(len(keep))]
+            arrays += [pa.array(rows[:, i].astype(np.int64)) for i in range(len(COUNTS))]
+            arrays += [pa.array(rows[:, i]) for i in range(len(COUNTS), rows.shape[1])]
+            if model:
+                arrays.append(pa.array(model.scores(rows[:, len(COUNTS):])))
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+    return docs.select(*columns, F.col(text_column)).mapInArrow(run, schema)
+
+
 def base_failed() -> F.Column:
     """Too few words, or too many of them in repeated passages."""
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -228,12 +237,13 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, sample_rows: int = 20_
     # Cost of rejecting from each step on: bad texts below it, good texts from it on.
     cost = np.cumsum(bad) - bad + false_alarm_cost * np.cumsum(good[::-1])[::-1]
     best = np.flatnonzero(cost == cost.min())
-    return QualityModel(forest, float(best[0] + best[-1]) / 2 / steps)
+    # Of equally good thresholds, one near the bad texts is safer for new good ones.
+    return QualityModel(forest, float(best[0] + 3 * best[-1]) / 4 / steps)
 
 
-def judge(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``base_failed``, ``anomaly`` and ``kept`` to rule statistics."""
-    return (with_scores(statistics, model)
+def judge(scored: DataFrame, model: QualityModel) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to scored rule statistics."""
+    return (scored
             .withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold)))
 
@@ -246,7 +256,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = fit_quality(written(rule_statistics(docs), "rule-statistics"), labels)
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    return judge(rule_statistics(rows, keep=["document"]), model).where("kept").select("document.*")
+    return judge(rule_statistics(rows, keep=["document"], model=model), model).where("kept").select("document.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,4 +267,4 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     statistics = written(rule_statistics(documents(spark, folder)), "rule-statistics")
     model = fit_quality(statistics, read_table(spark, folder, "labels"))
-    return judge(statistics, model).select("doc_id", *COUNTS, "base_failed", "kept", "anomaly")
+    return judge(with_scores(statistics, model), model).select("doc_id", *COUNTS, "base_failed", "kept", "anomaly")
