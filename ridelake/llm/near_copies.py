@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
-from ridelake.llm.text import (documents, extended, scramble, slices, texts_of, window_hashes,
-                               word_hashes, written)
+from ridelake.llm.text import documents, extended, scramble, slices, texts_of, window_hashes, word_hashes
+from ridelake.session import written
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import documents, extended, slices, texts_of, written
+from ridelake.llm.text import documents, extended, slices, texts_of
+from ridelake.session import written
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5

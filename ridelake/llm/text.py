@@ -10,7 +10,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridelake.session import work_dir
 from ridelake.tables import read_table
 
 # Odd multipliers that mix neighbouring word hashes into one hash of a window.
@@ -57,17 +56,6 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back.
-
-    What follows then starts from files that every executor sees: nothing is
-    computed twice, and a lost executor costs only its own running tasks.
-    """
-    path = work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def extended(frame: DataFrame, **types: str) -> StructType:
     """The frame's schema with further columns at its end."""
     schema = StructType(list(frame.schema.fields))
