@@ -9,9 +9,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from itertools import islice
 
-import numpy as np
 from tokenizers import Tokenizer
 
 WHITE_RUN = re.compile(r"\s\s")
@@ -19,7 +19,7 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # A word of Latin letters and what follows it.  The encoding always cuts between letters and
 # ASCII marks, so words are encoded once, whatever marks stand behind them.
 WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~][\x00-\U0010FFFF]*)")
-CACHE_PIECES = 300_000
+CACHE_PIECES = 400_000
 
 
 def pieces_of(text: str) -> list[str]:
@@ -31,7 +31,7 @@ def pieces_of(text: str) -> list[str]:
 class WordCache:
     """Encodes texts, with the ids of pieces met lately at hand.
 
-    When 300,000 pieces have come in, they become the older half of the cache; pieces
+    When 400,000 pieces have come in, they become the older half of the cache; pieces
     of that half which are met again move to the newer one, the others are forgotten.
     """
 
@@ -44,7 +44,7 @@ class WordCache:
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (encoding.ids for encoding in found)]
 
     def learn(self, pieces: set[str]) -> None:
         """Add pieces that aren't known yet."""
