@@ -21,8 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    """One document of each group of texts that are 80% alike or more."""
+    return near_copies.drop_near_copies(docs, percent=80)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

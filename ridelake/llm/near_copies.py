@@ -4,7 +4,8 @@ A text's set holds its distinct runs of five lower-cased words.  Texts with equa
 sets are merged first, so that a large group of copies costs one row.  Each
 remaining set gets 128 small registers.  A register keeps the smallest hash of its
 bucket as a count of leading zeros and a few bits after them.  Sets that agree on
-all five registers of a band belong to one cluster.
+all registers of a band belong to one cluster.  The lower the wanted similarity, the
+fewer registers make a band.
 
 Every link lies inside a cluster.  There, registers rule out most pairs, full sets
 decide the others, and sets that are already connected aren't compared again.  Large
@@ -28,17 +29,29 @@ from ridelake.session import written
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 REGISTERS = 128
-BAND_ROWS = 5
-BANDS = REGISTERS // BAND_ROWS
 MANTISSA_BITS = 9
-# Sets of up to 5 runs are 85% alike only if they are equal: 5 of 6 is 83%.
-SMALLEST_NEAR_SET = 6
+# Most similar pairs that may share no band.
+MISSED_PAIRS = 1e-6
 # Most sets, and most runs in them, that one block of a large cluster should hold.
 BLOCK_SETS = 2_000
 BLOCK_RUNS = 2_000_000
 
 _BUCKET_SEEDS = scramble(np.arange(1, REGISTERS + 1, dtype=np.uint64))
-_BAND_SEEDS = scramble(np.arange(1001, 1001 + BANDS, dtype=np.uint64))
+_BAND_SEEDS = scramble(np.arange(1001, 1001 + REGISTERS, dtype=np.uint64))
+
+
+def smallest_near_set(percent: int) -> int:
+    """Runs in the smallest set that can be so similar to a different one: n of n + 1 runs are shared.
+
+    For 80% these are 4 (4 of 5 runs), for 85% they are 6 (6 of 7).
+    """
+    return -(-percent // (100 - percent))
+
+
+def band_rows(percent: int) -> int:
+    """The most registers per band with which pairs of this similarity still share a band."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (REGISTERS // rows)
+    return max((rows for rows in range(1, REGISTERS + 1) if missed(rows) <= MISSED_PAIRS), default=1)
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -88,11 +101,13 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray, left_size: np.ndar
     return (agree - chance) / (1 - chance)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Id, text hash, set size, 128-bit set key and registers of every text.
 
-    A text without words has no key and no registers.
+    A text without words has no key.  Sets too small to be similar to a different one
+    have no registers.
     """
+    smallest = smallest_near_set(percent)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     schema = extended(texts.drop("text"), n_shingles="long", key_high="long", key_low="long",
                       registers="binary")
@@ -106,7 +121,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 key = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64) if len(found) else (None, None)
                 high.append(key[0])
                 low.append(key[1])
-                kept.append(registers(found).tobytes() if len(found) >= SMALLEST_NEAR_SET else None)
+                kept.append(registers(found).tobytes() if len(found) >= smallest else None)
             arrays = [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
                       pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
@@ -114,17 +129,19 @@ def sketches(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def bands(sets: DataFrame) -> DataFrame:
+def bands(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per set and band: (``band``, ``node``), where ``band`` hashes the band's registers."""
+    width = band_rows(percent)
+    count = REGISTERS // width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4096):
             rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            rows = rows[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-            keys = np.broadcast_to(_BAND_SEEDS, rows.shape[:2])
-            for k in range(BAND_ROWS):
+            rows = rows[:, :count * width].reshape(-1, count, width).astype(np.uint64)
+            keys = np.broadcast_to(_BAND_SEEDS[:count], rows.shape[:2])
+            for k in range(width):
                 keys = scramble(keys ^ rows[:, :, k])
-            nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
+            nodes = np.repeat(batch.column(0).to_numpy(), count)
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)],
                                              names=["band", "node"])
 
@@ -132,13 +149,13 @@ def bands(sets: DataFrame) -> DataFrame:
 
 
 def link_members(sizes: np.ndarray, marks: np.ndarray, found: list[np.ndarray],
-                 blocks: np.ndarray) -> list[tuple[int, int]]:
+                 blocks: np.ndarray, percent: int = SIMILAR_PERCENT) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a cluster, as few as that takes.
 
     ``marks`` holds a row of registers for each set.  If there are two blocks, only
     sets of different blocks are compared.
     """
-    wanted = SIMILAR_PERCENT / 100
+    wanted = percent / 100
     # Five standard deviations below: this loses fewer than one link in a million.
     least = wanted - 5 * (wanted * (1 - wanted) / REGISTERS) ** 0.5
     group = np.arange(len(found))
@@ -147,7 +164,7 @@ def link_members(sizes: np.ndarray, marks: np.ndarray, found: list[np.ndarray],
     for i in range(len(found) - 1):
         rest = slice(i + 1, None)
         near = estimated_similarity(marks[i], marks[rest], sizes[i], sizes[rest])
-        fits = 100 * np.minimum(sizes[i], sizes[rest]) >= SIMILAR_PERCENT * np.maximum(sizes[i], sizes[rest])
+        fits = 100 * np.minimum(sizes[i], sizes[rest]) >= percent * np.maximum(sizes[i], sizes[rest])
         if across:
             fits &= blocks[rest] != blocks[i]
         others = np.flatnonzero(fits & (near >= least))
@@ -161,16 +178,16 @@ def link_members(sizes: np.ndarray, marks: np.ndarray, found: list[np.ndarray],
             place = np.minimum(np.searchsorted(found[i], runs), len(found[i]) - 1)
             starts = np.concatenate(([0], np.cumsum(sizes[some])[:-1]))
             shared = np.add.reduceat((found[i][place] == runs).astype(np.int64), starts)
-            for j in some[100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes[some] - shared)]:
+            for j in some[100 * shared >= percent * (sizes[i] + sizes[some] - shared)]:
                 if group[j] != group[i]:
                     links.append((i, int(j)))
                     group[group == group[j]] = group[i]
     return links
 
 
-def near_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
+def near_links(sets: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Links (``a``, ``b``) that connect every group of similar sets."""
-    rows = written(bands(sets), "bands")
+    rows = written(bands(sets, percent), "bands")
     shared = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     stars = rows.join(shared, "band").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     clusters = written(connected_components(stars).join(sets.drop("key_high", "key_low"), "node"), "clusters")
@@ -190,7 +207,7 @@ def near_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         found = [shingle_set(t) for t in texts_of(table.column("text"))]
         marks = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        links = link_members(np.array([len(s) for s in found]), marks, found, table.column("own").to_numpy())
+        links = link_members(np.array([len(s) for s in found]), marks, found, table.column("own").to_numpy(), percent)
         nodes = table.column("node").to_numpy()
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
@@ -198,22 +215,22 @@ def near_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     return members.groupBy("component", "left", "right").applyInArrow(link, "a long, b long")
 
 
-def mark_near_copies(docs: DataFrame) -> DataFrame:
-    """Group every text with all texts that it reaches over links of 85% similarity.
+def mark_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Group every text with all texts that it reaches over links of ``percent`` similarity or more.
 
-    Needs ``doc_id`` and ``text``.  Returns per row ``doc_id``, ``n_shingles``,
+    ``percent`` is a whole number below 100.  Needs ``doc_id`` and ``text``.  Returns per row ``doc_id``, ``n_shingles``,
     ``component_id`` (the group's smallest id), ``kept`` (true for rows with that
     id), ``text_hash`` and ``group_key``.  A text that is null or has no words is a
     group of its own, without a key.  Null ids count as larger than all others.
     """
-    rows = written(sketches(docs), "sketches")
+    rows = written(sketches(docs, percent), "sketches")
     keys = ["key_high", "key_low"]
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
     sets = written(rows.where("key_high IS NOT NULL").groupBy(*keys)
                    .agg(first, F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
                    .select(F.monotonically_increasing_id().alias("node"), *keys, "first.doc_id", "first.text_hash",
                            "n_shingles", "registers"), "sets")
-    groups = connected_components(near_links(sets, docs))
+    groups = connected_components(near_links(sets, docs, percent))
     named = sets.select("node", *keys, F.col("doc_id").alias("set_id")).join(groups, "node", "left")
     smallest = (groups.join(sets, "node").groupBy("component").agg(F.min("doc_id").alias("group_id")))
     named = named.join(smallest, "component", "left").select(
@@ -226,15 +243,15 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Set size, group and verdict for every document."""
-    return mark_near_copies(documents(spark, folder)).drop("text_hash", "group_key")
+    return mark_near_copies(documents(spark, folder), SIMILAR_PERCENT).drop("text_hash", "group_key")
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
-    The document with the smallest id stays.  Of rows that share that id, one stays.
+    Groups are those of ``mark_near_copies`` for the same ``percent``.  The document with the smallest id stays.  Of rows that share that id, one stays.
     """
-    marked = mark_near_copies(docs).where("kept")
+    marked = mark_near_copies(docs, percent).where("kept")
     alone = marked.where("group_key IS NULL").select("doc_id", "text_hash")
     first = (marked.where("group_key IS NOT NULL").groupBy("group_key")
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*"))

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ridelake.llm import near_copies
 from ridelake.llm.text import documents
 
@@ -23,7 +24,7 @@ def runs_of(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
 
 
-def groups_by_brute_force(rows: list[tuple[int | None, str | None]]) -> list[tuple]:
+def groups_by_brute_force(rows: list[tuple[int | None, str | None]], percent: int = 85) -> list[tuple]:
     """(id, set size, smallest id reached) of every row."""
     sets = [runs_of(text) for _, text in rows]
     parent = list(range(len(rows)))
@@ -41,7 +42,7 @@ def groups_by_brute_force(rows: list[tuple[int | None, str | None]]) -> list[tup
                 shared[j] = shared.get(j, 0) + 1
             holders[run].append(i)
         for j, count in shared.items():
-            if 100 * count >= 85 * (len(found) + len(sets[j]) - count):
+            if 100 * count >= percent * (len(found) + len(sets[j]) - count):
                 parent[root(i)] = root(j)
     smallest: dict[int, int] = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -50,8 +51,8 @@ def groups_by_brute_force(rows: list[tuple[int | None, str | None]]) -> list[tup
     return [(doc_id, len(sets[i]), smallest.get(root(i))) for i, (doc_id, _) in enumerate(rows)]
 
 
-def marked(docs) -> list[tuple]:
-    rows = near_copies.mark_near_copies(docs).select("doc_id", "n_shingles", "component_id", "kept").collect()
+def marked(docs, **options) -> list[tuple]:
+    rows = near_copies.mark_near_copies(docs, **options).select("doc_id", "n_shingles", "component_id", "kept").collect()
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
     return sorted((tuple(r)[:3] for r in rows), key=repr)
 
@@ -80,6 +81,21 @@ def test_groups_of_made_up_texts(spark):
     assert marked(docs.repartition(3)) == sorted(groups_by_brute_force(rows), key=repr)
 
 
+def test_groups_of_a_lower_similarity(spark):
+    """Made-up texts; the last two share 4 of 5 runs, the fewest that make 80%."""
+    rows = made_up_rows() + [(700, "k l m n o p q r"), (701, "k l m n o p q r s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(groups_by_brute_force(rows, 80), key=repr)
+    assert expected != sorted(groups_by_brute_force(rows), key=repr)
+    assert (701, 5, 700) in expected
+    assert marked(docs, percent=80) == expected
+
+
+def test_pipeline_drops_texts_that_are_80_percent_alike(spark):
+    docs = spark.createDataFrame([(1, "k l m n o p q r"), (2, "k l m n o p q r s")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()] == [1]
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_SETS", 5)
     rows = made_up_rows()
