@@ -107,20 +107,22 @@ def fit_span_model(candidates: DataFrame, sample_rows: int = 20_000, precision:
                    seed: int = 3) -> tuple[GBTClassificationModel | None, dict[str, float]]:
     """Train trees on labelled candidates and calibrate a threshold for each kind.
 
-    At most ``sample_rows`` candidates are used, chosen by a hash: half of them to grow
-    the trees, half to find the lowest score from which on ``precision`` holds.  Labels
-    miss some true spans, so the real precision is higher.  A kind for which no score
-    reaches it gets no threshold.
+    The trees grow on a sample of at most ``sample_rows`` different matches, shared out
+    evenly among kinds and labels, so that neither copies nor a frequent kind fill it.
+    All candidates then count for the lowest score from which on ``precision`` holds.
+    Labels miss some true spans, so the real precision is higher.  A kind for which no
+    score reaches it gets no threshold.  Candidates that all have one label need no trees.
     """
-    order = F.xxhash64(F.lit(seed), "match", "before")
-    sample = written(candidates.select("kind", "label", "features", order.alias("order")).orderBy("order").limit(sample_rows),
-                     "private-sample")
-    training = sample.where("order % 2 = 0")
-    if training.select("label").distinct().count() < 2:
-        return None, {}
-    model = GBTClassifier(maxIter=8, maxDepth=3, minInstancesPerNode=50, seed=seed).fit(training)
-    step = F.floor(score() * 100).cast("int").alias("step")
-    counts = (model.transform(sample.where("order % 2 != 0")).groupBy("kind", step)
+    different = (candidates.groupBy("kind", "label", F.xxhash64(F.lit(seed), "match").alias("order"))
+                 .agg(F.min_by("features", F.xxhash64("before", "after")).alias("features")))
+    place = F.row_number().over(Window.partitionBy("kind", "label").orderBy("order"))
+    sample = written(different.withColumn("place", place).where(F.col("place") <= sample_rows // (2 * len(LOOSE)))
+                     .select("label", "features"), "private-sample")
+    model = None
+    if sample.select("label").distinct().count() == 2:
+        model = GBTClassifier(maxIter=8, maxDepth=3, minInstancesPerNode=50, seed=seed).fit(sample)
+    step = F.floor(F.col("score") * 100).cast("int").alias("step")
+    counts = (with_scores(candidates, model).groupBy("kind", step)
               .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("step")).collect())
     thresholds: dict[str, float] = {}
     for kind in KINDS:
@@ -132,8 +134,11 @@ def fit_span_model(candidates: DataFrame, sample_rows: int = 20_000, precision:
     return model, thresholds
 
 
-def score() -> Column:
-    return vector_to_array("probability")[1]
+def with_scores(candidates: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
+    """Add ``score``: the trees' probability, or the one label that all candidates have."""
+    if model is None:
+        return candidates.withColumn("score", F.col("label"))
+    return model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
 
 
 def overlapping(spans: DataFrame, strict: DataFrame) -> DataFrame:
@@ -173,7 +178,7 @@ def find_private_spans(docs: DataFrame) -> DataFrame:
     chosen = strict.select(columns)
     if thresholds:
         least = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
-        added = model.transform(candidates.where("NOT known OR kind = 'secret'")).where(score() >= F.element_at(least, F.col("kind")))
+        added = with_scores(candidates.where("NOT known OR kind = 'secret'"), model).where(F.col("score") >= F.element_at(least, F.col("kind")))
         chosen = chosen.union(added.select(columns))
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("kind_number")
     found = chosen.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", number, "end", "kind", "strict"))).alias("spans"))

@@ -81,5 +81,23 @@ def test_trees_add_secrets_and_leave_plain_words_alone(spark):
     assert hidden == 'see "<secret>" here'
 
 
+def test_a_rare_kind_and_copies_in_a_bounded_sample(spark):
+    """Made-up keys, words and numbers: three phone numbers among thousands of other candidates."""
+    rng = random.Random(14)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    word = lambda: "".join(rng.choices("abcdefghij", k=24)) + "-2"
+    rows = [("secret", 1.0, key()) for _ in range(2000)] + [("secret", 0.0, word()) for _ in range(2000)]
+    rows += [("phone", 1.0, f"(030) 555-01{i} 7713") for i in (17, 28, 39)] + [("secret", 0.0, "copied-footer-number-2")] * 2000
+    spans = spark.createDataFrame([(*r, " ", " ") for r in rows], "kind string, label double, match string, before string, after string")
+    _, thresholds = private_spans.fit_span_model(private_spans.with_features(spans), sample_rows=1200)
+    assert set(thresholds) == {"secret", "phone"}
+
+
+def test_a_named_secret_without_other_candidates(spark):
+    """The key is made up."""
+    docs = spark.createDataFrame([(1, 'token = "0123456789abcdef0123456789abcdef"')], "doc_id long, text string")
+    assert [(s.kind, s.start, s.end) for s in private_spans.find_private_spans(docs).first().spans] == [("secret", 9, 41)]
+
+
 def test_empty_table(spark, monkeypatch):
     assert reported(spark, monkeypatch, spark.createDataFrame([], "doc_id long, text string")) == []
