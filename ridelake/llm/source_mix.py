@@ -4,54 +4,65 @@ Documents that belong to the same set of sources form one pattern.  A small netw
 routes each pattern's words to the sources that still need some: the first pass over
 a pattern is free, each repetition costs more than the one before, so repeats are
 spread evenly.  The flow says how many words a pattern gives; documents are then
-taken in a seeded order until it has given them.  Only patterns and sources, never
-documents, pass through the driver.
+taken in a seeded order until it has given them.  Sources and patterns stay in Spark,
+however many there are.  Only sources that share documents need a network, one for each
+connected group of them; any other source gives as many words as its target says.
 """
 
 from __future__ import annotations
 
-import json
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.components import connected_components
 from ridelake.llm.text import documents
+from ridelake.operators.joins import bounded_broadcast
 from ridelake.session import written
 
 MAX_TIMES = 3
 WEIGHTS = (1, 2, 3)
-MAX_PATTERNS = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 ORDER_BITS = 16
 # Documents on either side of a pattern's last one that may be swapped to fit its quota.
 SWAPS = 24
 
 
-def source_targets(sizes: dict[str | None, int], total: int, weights: Sequence[float] = WEIGHTS,
-                   max_times: int = MAX_TIMES) -> dict[str | None, float]:
+def numbered(sources: DataFrame) -> DataFrame:
+    """Add ``place``: 0, 1, 2 and so on by ``name``, in code-point order with null last."""
+    order = [F.col("name").isNull(), F.col("name")]
+    parts = written(sources.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "sources")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return parts.join(F.broadcast(before), "part").withColumn("place", F.col("before") + inside - 1).drop("part", "before")
+
+
+def source_targets(sources: DataFrame, total: int, weights: Sequence[float] = WEIGHTS,
+                   max_times: int = MAX_TIMES) -> DataFrame:
     """Share out ``total`` words by weight, at most ``max_times`` a source's own size.
 
+    ``sources`` has ``name`` and ``source_size``; ``place`` and ``target`` are added.
     Sources take the weights in turn, in code-point order with null last.  What a
     source can't hold is shared out again among the others.
     """
-    names = sorted(sizes, key=lambda name: (name is None, name or ""))
-    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
-    left, open_names, targets = float(total), list(names), {}
-    while open_names:
-        share = left / sum(weight[name] for name in open_names)
-        full = [name for name in open_names if share * weight[name] > max_times * sizes[name]]
-        for name in full or open_names:
-            targets[name] = float(max_times * sizes[name]) if full else share * weight[name]
-        if not full:
-            break
-        left -= sum(targets[name] for name in full)
-        open_names = [name for name in open_names if name not in targets]
-    return targets
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
+    rows = written(numbered(sources).withColumn("weight", weight), "source-weights")
+    most = F.col("source_size") * max_times
+    share, n_full = total / (rows.agg(F.sum("weight")).first()[0] or 1), 0
+    while True:
+        full = F.col("weight") * share > most
+        found = rows.agg(F.count_if(full).alias("full"), F.sum(F.when(full, most)).alias("held"),
+                         F.sum(F.when(~full, F.col("weight"))).alias("open")).first()
+        if found.full == n_full or not found.open:
+            return rows.withColumn("target", F.when(full, most.cast("double")).otherwise(F.col("weight") * share)).drop("weight")
+        share, n_full = (total - found.held) / found.open, found.full
 
 
-def route_words(patterns: dict[tuple, int], targets: dict[str | None, float],
+def route_words(patterns: dict[tuple, int], targets: dict[int | str | None, float],
                 max_times: int = MAX_TIMES) -> dict[tuple, int]:
     """Words that each pattern gives, at the lowest total cost of repetition.
 
@@ -116,13 +127,14 @@ def last_taken(rows: DataFrame, extra: DataFrame) -> DataFrame:
     # The order is signed: its slices must run as its values do.
     rows = rows.withColumn("part", part.bitwiseXOR(F.lit(1 << (ORDER_BITS - 1))))
     along = Window.partitionBy("pattern").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (rows.groupBy("pattern", "part").agg(F.sum("size").alias("words"))
+    parts = written(rows.groupBy("pattern", "part").agg(F.sum("size").alias("words"))
              .withColumn("before", F.coalesce(F.sum("words").over(along), F.lit(0)))
-             .join(F.broadcast(extra), "pattern")
-             .where("before < extra AND before + words >= extra"))
+             .join(bounded_broadcast(extra), "pattern")
+             .where("before < extra AND before + words >= extra")
+             .select("pattern", "part", "before", "extra"), "mix-slices")
     one_by_one = Window.partitionBy("pattern").orderBy("order").rangeBetween(Window.unboundedPreceding, 0)
     fits = F.col("given") <= F.col("extra")
-    return (rows.join(F.broadcast(parts.select("pattern", "part", "before", "extra")), ["pattern", "part"])
+    return (rows.join(bounded_broadcast(parts), ["pattern", "part"])
             .withColumn("given", F.col("before") + F.sum("size").over(one_by_one))
             .groupBy("pattern", "before", "extra")
             .agg(F.max(F.when(fits, F.col("order"))).alias("taken_to"), F.max(F.when(fits, F.col("given"))).alias("given"),
@@ -159,52 +171,87 @@ def times_taken() -> Column:
     """How often a row's document is taken, given its pattern's plan."""
     changed = F.coalesce(F.element_at("changes", F.col("order")), F.lit(0))
     return F.when(F.col("size") == 0, F.lit(0)).otherwise(
-        F.col("whole") + (F.col("order") <= F.col("last")).cast("int") + changed)
-
-
-def plan_mix(rows: DataFrame, weights: Sequence[float] = WEIGHTS, max_times: int = MAX_TIMES) -> tuple[DataFrame, dict[str | None, int], dict[str | None, float]]:
+        F.col("whole") + F.coalesce(F.col("order") <= F.col("last"), F.lit(False)).cast("int") + changed)
+
+
+def words_given(patterns: DataFrame, sources: DataFrame, max_times: int = MAX_TIMES) -> DataFrame:
+    """Words that each pattern with sources gives: (``pattern``, ``words``)."""
+    named = patterns.select("pattern", "size", F.size("names").alias("n_names"), F.explode("names").alias("member"))
+    members = written(named.join(sources, F.col("member").eqNullSafe(F.col("name")))
+                      .select("pattern", "size", "n_names", "place", "target"), "mix-members")
+    own = F.least(F.rint("target").cast("long"), F.col("size") * max_times).alias("words")
+    shared = members.where("n_names > 1")
+    if shared.isEmpty():
+        return members.select("pattern", own)
+    first = F.min("place").over(Window.partitionBy("pattern"))
+    groups = connected_components(shared.select(F.col("place").alias("a"), first.alias("b")))
+
+    def route(table: pa.Table) -> pa.Table:
+        sizes, places, targets = {}, {}, {}
+        for row in table.sort_by([("pattern", "ascending"), ("place", "ascending")]).to_pylist():
+            sizes[row["pattern"]] = row["size"]
+            places.setdefault(row["pattern"], []).append(row["place"])
+            targets[row["place"]] = row["target"]
+        words = route_words({tuple(places[p]): size for p, size in sizes.items()}, targets, max_times)
+        return pa.table({"pattern": pa.array(list(sizes), pa.string()),
+                         "words": pa.array([words[tuple(places[p])] for p in sizes], pa.int64())})
+
+    linked = F.col("place") == F.col("node")
+    routed = (members.join(groups, linked).select("component", "pattern", "size", "place", "target")
+              .groupBy("component").applyInArrow(route, "pattern string, words long"))
+    return members.join(groups, linked, "left_anti").select("pattern", own).union(routed)
+
+
+def fitted(near: DataFrame) -> DataFrame:
+    """Choose the documents next to each pattern's last one anew: ``changes`` by order.
+
+    ``near`` has ``pattern``, ``last``, ``open`` and ``around``, a sorted array of
+    (order, taken, size).
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            orders, steps = [], []
+            for still_open, around in zip(batch.column("open").to_pylist(), batch.column("around").to_pylist()):
+                goal = still_open + sum(d["size"] for d in around if d["taken"])
+                chosen = closest_subset([d["size"] for d in around], goal)
+                changed = [(d["order"], (i in chosen) - d["taken"]) for i, d in enumerate(around) if (i in chosen) != d["taken"]]
+                orders.append([order for order, _ in changed])
+                steps.append([step for _, step in changed])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("pattern"), batch.column("last"), pa.array(orders, pa.list_(pa.int64())),
+                 pa.array(steps, pa.list_(pa.int32()))], names=["pattern", "last", "orders", "steps"])
+
+    return (near.mapInArrow(choose, "pattern string, last long, orders array<long>, steps array<int>")
+            .select("pattern", "last", F.map_from_arrays("orders", "steps").alias("changes")))
+
+
+def plan_mix(rows: DataFrame, weights: Sequence[float] = WEIGHTS, max_times: int = MAX_TIMES) -> tuple[DataFrame, DataFrame]:
     """Decide how often to take every document of a measured table.
 
     Returns one small row per pattern (``whole`` repetitions for all its documents,
-    one more up to order ``last``, and a few single ``changes``), the sources' sizes
-    and their targets.  Whole documents rarely add up to a quota, so the documents
+    one more up to order ``last``, and a few single ``changes``), and the sources with
+    their sizes and targets.  Whole documents rarely add up to a quota, so the documents
     next to the last one are chosen anew, such that their sum fits best.
     """
-    spark = rows.sparkSession
-    found = rows.groupBy("pattern").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} different sets of sources")
-    patterns = {tuple(json.loads(r.pattern)): r.size for r in found}
-    names = {tuple(json.loads(r.pattern)): r.pattern for r in found}
-    sizes: dict[str | None, int] = {}
-    for pattern, size in patterns.items():
-        for source in pattern:
-            sizes[source] = sizes.get(source, 0) + size
-    targets = source_targets(sizes, sum(size for p, size in patterns.items() if p), weights, max_times)
-    words = route_words(patterns, targets, max_times)
-    plan = {names[p]: [min(words[p] // size, max_times) if size else 0, -2**63, {}] for p, size in patterns.items()}
-    gaps = {names[p]: words[p] - plan[names[p]][0] * size for p, size in patterns.items()}
-    extra = spark.createDataFrame(list(gaps.items()), "pattern string, extra long").where("extra > 0")
-    cuts = [tuple(r) for r in last_taken(rows, extra).collect()]
-    cut = F.broadcast(spark.createDataFrame(cuts, "pattern string, last long, open long"))
+    patterns = written(rows.groupBy("pattern").agg(F.sum("size").alias("size"))
+                       .withColumn("names", F.from_json("pattern", "array<string>")), "patterns")
+    sizes = patterns.select("size", F.explode("names").alias("name")).groupBy("name").agg(F.sum("size").alias("source_size"))
+    total = patterns.where(F.size("names") > 0).agg(F.sum("size")).first()[0] or 0
+    sources = written(source_targets(sizes, total, weights, max_times), "source-targets")
+    whole = F.when(F.col("size") > 0, F.least(F.expr("words div size"), F.lit(max_times))).otherwise(0).cast("int")
+    quotas = written(patterns.join(words_given(patterns, sources, max_times), "pattern").withColumn("whole", whole)
+                     .select("pattern", "whole", (F.col("words") - F.col("whole") * F.col("size")).alias("extra")), "mix-quotas")
+    cuts = written(last_taken(rows, quotas.where("extra > 0").select("pattern", "extra")), "mix-cuts")
     taken = F.col("order") <= F.col("last")
     nearest = Window.partitionBy("pattern", "taken").orderBy("distance")
-    around = (rows.where("size > 0").join(cut, "pattern").withColumn("taken", taken)
+    around = (rows.where("size > 0").join(bounded_broadcast(cuts), "pattern").withColumn("taken", taken)
               .withColumn("distance", F.when(taken, -F.col("order").cast("decimal(20)")).otherwise(F.col("order")))
               .withColumn("place", F.dense_rank().over(nearest)).where(F.col("place") <= SWAPS)
-              .groupBy("pattern", "order", "taken").agg(F.sum("size").alias("size")).collect())
-    near: dict[str, list] = {}
-    for pattern, order, is_taken, size in sorted(around):
-        near.setdefault(pattern, []).append((order, is_taken, size))
-    for pattern, last, still_open in cuts:
-        plan[pattern][1] = last
-        documents_near = near.get(pattern, [])
-        goal = still_open + sum(size for _, is_taken, size in documents_near if is_taken)
-        chosen = closest_subset([size for _, _, size in documents_near], goal)
-        plan[pattern][2] = {order: (i in chosen) - is_taken for i, (order, is_taken, _) in enumerate(documents_near)
-                            if (i in chosen) != is_taken}
-    lines = [(pattern, *line) for pattern, line in plan.items()]
-    return spark.createDataFrame(lines, "pattern string, whole int, last long, changes map<long, int>"), sizes, targets
+              .groupBy("pattern", "last", "open", "order", "taken").agg(F.sum("size").alias("size"))
+              .groupBy("pattern", "last", "open")
+              .agg(F.array_sort(F.collect_list(F.struct("order", "taken", "size"))).alias("around")))
+    plan = quotas.drop("extra").join(fitted(around), "pattern", "left")
+    return written(plan, "mix-plan"), sources
 
 
 def mix_report(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
@@ -214,11 +261,10 @@ def mix_report(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
     """
     docs = documents(spark, folder).select("doc_id", "text", "source")
     rows = written(measured(docs, F.array("source"), seed).drop("text"), "document-sizes")
-    plan, sizes, targets = plan_mix(rows)
-    sources = spark.createDataFrame([(name, sizes[name], targets[name]) for name in sizes],
-                                    "name string, source_size long, target double")
-    return (rows.join(F.broadcast(plan), "pattern")
-            .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    plan, sources = plan_mix(rows)
+    targets = sources.select(F.to_json(F.array("name")).alias("pattern"), "source_size", "target")
+    lines = written(plan.join(targets, "pattern"), "mix-lines")
+    return (rows.join(bounded_broadcast(lines), "pattern")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * times_taken()).alias("taken")))
 
 
@@ -232,6 +278,6 @@ def mix_documents(docs: DataFrame, sources: str = "source", seed: int = 11) -> D
     rows = docs.select("doc_id", "text", (F.col(sources) if is_list else F.array(sources)).alias("sources"),
                        F.struct("*").alias("document"))
     sized = measured(rows, F.col("sources"), seed)
-    plan, _, _ = plan_mix(written(sized.select("pattern", "size", "order"), "document-sizes"))
-    return (sized.join(F.broadcast(plan), "pattern").where(times_taken() > 0)
+    plan, _ = plan_mix(written(sized.select("pattern", "size", "order"), "document-sizes"))
+    return (sized.join(bounded_broadcast(plan), "pattern").where(times_taken() > 0)
             .select("document", F.explode(F.array_repeat(F.lit(0), times_taken()))).select("document.*"))
