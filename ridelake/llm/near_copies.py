@@ -189,7 +189,9 @@ def near_links(sets: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT)
     """Links (``a``, ``b``) that connect every group of similar sets."""
     rows = written(bands(sets, percent), "bands")
     shared = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    stars = rows.join(shared, "band").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    # A set and the first sets of all its bands are one cluster: linking each with the smallest is enough.
+    met = rows.join(shared, "band").where("node != low").groupBy("node").agg(F.collect_set("low").alias("lows"))
+    stars = met.select(F.array_min("lows").alias("a"), F.explode(F.array_append("lows", F.col("node"))).alias("b"))
     clusters = written(connected_components(stars).join(sets.drop("key_high", "key_low"), "node"), "clusters")
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_RUNS))
