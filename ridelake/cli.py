@@ -8,7 +8,7 @@ non-zero exit code.
 Two commands take other arguments:
 
 * ``python -m ridelake ingest CSV URL TABLE`` loads a CSV file into a database table;
-* ``python -m ridelake stream NAME BROKERS CHECKPOINT`` runs a stream until it is stopped.
+* ``python -m ridelake stream NAME SOURCE CHECKPOINT`` runs a stream until it is stopped.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from ridelake.plans import (
 )
 from ridelake.session import build_session
 from ridelake.streaming import jobs, rides
-from ridelake.streaming.topics import KafkaTopics
+from ridelake.streaming.topics import FolderTopics, KafkaTopics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,11 +63,18 @@ JOBS: dict[str, Job] = {
 }
 
 
-STREAMS: dict[str, Callable[..., StreamingQuery]] = {
-    "merge_republish": jobs.start_merge_republish,
-    "sliding_count": jobs.start_sliding_count,
-    "windowed_publish": jobs.start_windowed_publish,
+# Streams by name: functions of (spark, topics, checkpoint, arguments, options of the start).
+STREAMS: dict[str, Callable[..., StreamingQuery | list[StreamingQuery]]] = {
+    "merge_republish": lambda *to, args, **how: jobs.start_merge_republish(*to, **how),
+    "sliding_count": lambda *to, args, **how: jobs.start_sliding_count(*to, **how),
+    "windowed_publish": lambda *to, args, **how: jobs.start_windowed_publish(*to, **how),
+    "running_count": lambda *to, args, **how: jobs.start_running_count(*to, jobs.overwrite_folder(args.out), **how),
+    "top_pickup": lambda *to, args, **how: jobs.start_top_pickup(*to, jobs.overwrite_folder(args.out), **how),
+    "decode_json": lambda *to, args, **how: jobs.start_decode_json(*to, args.out, **how),
+    "clean_rides": lambda spark, topics, checkpoint, args, **how: jobs.start_clean_rides(
+        spark, topics, spark.read.parquet(args.lookup), args.out, checkpoint, **how),
 }
+STREAMS_WITH_OUT = {"running_count", "top_pickup", "decode_json", "clean_rides"}
 
 
 def ingest_main(argv: list[str]) -> None:
@@ -88,12 +95,28 @@ def ingest_main(argv: list[str]) -> None:
 def stream_main(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="ridelake stream")
     parser.add_argument("name", choices=sorted(STREAMS))
-    parser.add_argument("brokers", help="Kafka bootstrap servers")
+    parser.add_argument("source", help="Kafka bootstrap servers; with --folder, a folder of messages in Parquet files")
     parser.add_argument("checkpoint", help="folder of this stream's checkpoint")
+    parser.add_argument("--out", help=f"folder for the result, for {', '.join(sorted(STREAMS_WITH_OUT))}")
+    parser.add_argument("--lookup", help="zone lookup in a Parquet file, for clean_rides")
+    parser.add_argument("--folder", action="store_true", help="read messages from, and publish them to, Parquet folders")
+    parser.add_argument("--once", action="store_true", help="end when all messages that are there now are processed")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
+    if args.name in STREAMS_WITH_OUT and not args.out:
+        parser.error(f"{args.name} needs --out")
+    if args.name == "clean_rides" and not args.lookup:
+        parser.error("clean_rides needs --lookup")
     spark = build_session(args.master, app_name=f"ridelake-{args.name}")
-    STREAMS[args.name](spark, KafkaTopics(args.brokers), args.checkpoint).awaitTermination()
+    topics = FolderTopics(root=args.out or args.checkpoint, source=args.source) if args.folder else KafkaTopics(args.source)
+    started = STREAMS[args.name](spark, topics, args.checkpoint, args=args,
+                                 trigger={"availableNow": True} if args.once else None)
+    queries = started if isinstance(started, list) else [started]
+    if not args.once:
+        # Ends with the first query that fails, so that a supervisor can start all again.
+        spark.streams.awaitAnyTermination()
+    for query in queries:
+        query.awaitTermination()
 
 
 COMMANDS = {"ingest": ingest_main, "stream": stream_main}

@@ -108,6 +108,23 @@ def decode_delimited(messages: DataFrame, value: str = "value") -> DataFrame:
     return messages.select(*keep, *typed)
 
 
+def delimited_fault(value: str = "value") -> Column:
+    """Why a delimited message is malformed, or NULL if it is sound.
+
+    A sound message has exactly eight tokens (empty ones count), and each one that isn't
+    empty can be read as its field's type.
+    """
+    tokens = F.split(message_text(value), DELIMITER)
+    count = F.coalesce(F.size(tokens), F.lit(0))
+    unreadable = F.concat_ws(", ", *[
+        F.when((F.get(tokens, i) != "") & typed_from_text(F.get(tokens, i), t).isNull(), F.lit(name))
+        for i, (name, t) in enumerate(DELIMITED_FIELDS)])
+    expected = len(DELIMITED_FIELDS)
+    return (F.when(F.col(value).isNull(), "no value")
+            .when(count != expected, F.concat(count, F.lit(f" fields instead of {expected}")))
+            .when(unreadable != "", F.concat(F.lit("unreadable: "), unreadable)))
+
+
 def _token(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 

@@ -15,7 +15,9 @@ repeating messages:
 * :class:`NamedStreamTable`      a stream exposed as a named table that SQL
   templates can query;
 * :func:`start_decode_json`      JSON rides decoded and appended to a folder;
-* :func:`start_capture`          raw messages of any topics appended to a folder.
+* :func:`start_capture`          raw messages of any topics appended to a folder;
+* :func:`start_clean_rides`      each ride once, with its pickup zone, appended to a
+  table, and malformed messages set aside.
 
 Without a watermark (the default for the counts) state grows with the number
 of keys and windows; give ``watermark`` to bound it.
@@ -30,7 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridelake.functions.timestamps import instant_as_wall_time, wall_time_as_instant
-from ridelake.streaming.codecs import decode_delimited, decode_ride_json, encode_delimited
+from ridelake.operators.joins import attach_role, bounded_broadcast
+from ridelake.streaming.codecs import (
+    DELIMITED_FIELDS,
+    MESSAGE_ID,
+    decode_delimited,
+    decode_ride_json,
+    delimited_fault,
+    encode_delimited,
+)
 from ridelake.streaming.topics import FolderTopics, KafkaTopics
 
 Transport = FolderTopics | KafkaTopics
@@ -215,3 +225,37 @@ def start_decode_json(spark: SparkSession, transport: Transport, folder: str, ch
     rides = decode_ride_json(transport.read_stream(spark, [JSON_TOPIC], **read_options))
     writer = rides.writeStream.format("parquet").option("path", folder)
     return _start(writer, checkpoint, trigger)
+
+
+def clean_rides(messages: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each ride of sound delimited messages once, with the borough and zone of its pickup.
+
+    Messages that are equal in topic, key and value are deliveries of one ride, however far
+    apart they arrive, so a stream keeps every ride's message in its state for good (on disk
+    with RocksDB).  A ride whose pickup zone isn't in the lookup stays, without names.
+    """
+    once = messages.where(delimited_fault().isNull()).dropDuplicates(["topic", "key", "value"])
+    rides = decode_delimited(once).select("topic", *[name for name, _ in DELIMITED_FIELDS])
+    zones = bounded_broadcast(lookup.select(F.col("LocationID").cast("int").alias("LocationID"), "Borough", "Zone"),
+                              name="zone lookup")
+    return attach_role(rides, zones, "PUlocationID", "LocationID",
+                       {"Borough": "pickup_borough", "Zone": "pickup_zone"}, "left")
+
+
+def malformed_messages(messages: DataFrame) -> DataFrame:
+    """Messages that hold no readable ride, as they came, with the reason."""
+    return (messages.withColumn("reason", delimited_fault()).where("reason IS NOT NULL")
+            .select(*MESSAGE_ID, "key", "value", "timestamp", "reason"))
+
+
+def start_clean_rides(spark: SparkSession, transport: Transport, lookup: DataFrame, folder: str,
+                      checkpoint: str, trigger: dict | None = None, **read_options) -> list[StreamingQuery]:
+    """Append clean rides to ``folder``/rides and malformed messages to ``folder``/quarantine.
+
+    Two queries, each with a checkpoint of its own and exactly-once output: a restart goes
+    on where each one stopped.  The zone lookup is the one at the start.
+    """
+    outputs = {"rides": lambda messages: clean_rides(messages, lookup), "quarantine": malformed_messages}
+    return [_start(output(transport.read_stream(spark, RIDE_TOPICS, **read_options)).writeStream
+                   .format("parquet").option("path", f"{folder}/{name}"), f"{checkpoint}/{name}", trigger)
+            for name, output in outputs.items()]

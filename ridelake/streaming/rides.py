@@ -162,6 +162,16 @@ def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def stream_clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean ride table: each ride once, with its pickup zone, without malformed messages."""
+    topics = message_topics(spark, tables_dir, "clean-rides")
+    lookup = tables.read_table(spark, tables_dir, tables.ZONES)
+    for query in jobs.start_clean_rides(spark, topics, lookup, topics.root, f"{topics.root}/_checkpoint",
+                                        trigger=AVAILABLE_NOW):
+        query.awaitTermination()
+    return spark.read.parquet(f"{topics.root}/rides")
+
+
 def stream_decode_json_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON rides decoded by a streaming job and appended to a folder."""
     topics = message_topics(spark, tables_dir, "decode-json")
@@ -347,4 +357,15 @@ SELECT PUlocationID, count(*) AS rides, min(tpep_pickup_datetime) AS first_picku
 FROM ({DECODE_DELIMITED_RIDES_SQL}) GROUP BY PUlocationID"""
 
 
+_TOKENS = [_TIME if kind == "timestamp_ntz" else _FLOAT if kind == "float" else _WHOLE for _, kind in DELIMITED_FIELDS]
+
+STREAM_CLEAN_RIDES_SQL = f"""
+SELECT topic, {", ".join(f"{sql.format(i=i)} AS {name}" for i, (sql, (name, _)) in enumerate(zip(_TOKENS, DELIMITED_FIELDS), 1))},
+  Borough AS pickup_borough, Zone AS pickup_zone
+FROM (SELECT DISTINCT topic, key, value, string_split(decode(value), ', ') AS t
+      FROM ride_messages WHERE topic IN ('rides_green', 'rides_fhv'))
+LEFT JOIN zone_lookup ON LocationID = {_WHOLE.format(i=7)}
+WHERE len(t) = 8 AND {" AND ".join(f"(t[{i}] = '' OR {sql.format(i=i)} IS NOT NULL)" for i, sql in enumerate(_TOKENS, 1))}"""
+
+
 STREAM_SOURCE_SQL = "SELECT * FROM ride_messages WHERE topic IN ('rides_green', 'rides_fhv', 'rides_json')"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of
 from ridelake import tables
 from ridelake.streaming import jobs, rides
-from ridelake.streaming.codecs import decode_ride_json, encode_delimited
+from ridelake.streaming.codecs import decode_ride_json, delimited_fault, encode_delimited
 from ridelake.streaming.topics import FolderTopics
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -239,3 +240,33 @@ def test_folder_topics_publish_and_stream_several_topics(spark, scratch):
                        trigger=AVAILABLE_NOW).awaitTermination()
     got = sorted(r.key.decode() for r in spark.read.parquet(folder).select("key").collect())
     assert got == ["1", "2", "3"]
+
+
+@pytest.mark.parametrize("stops", [(4,), (1, 2, 4, 4)])
+def test_clean_rides_are_the_same_for_any_batches_and_restarts(spark, small_dir, scratch, stops):
+    """Redeliveries that arrive in later batches, or after a restart, are dropped too."""
+    paths = _split_messages(spark, small_dir, f"{scratch}/split", 4)
+    topics = FolderTopics(root=scratch, source=f"{scratch}/source")
+    lookup = tables.read_table(spark, small_dir, tables.ZONES)
+    for upto in stops:
+        _stage(spark, paths, upto, topics.source)
+        for query in jobs.start_clean_rides(spark, topics, lookup, f"{scratch}/out", f"{scratch}/ckpt",
+                                            trigger=AVAILABLE_NOW, max_per_trigger=1 if len(stops) > 1 else None):
+            query.awaitTermination()
+    found = spark.read.parquet(f"{scratch}/out/rides")
+    assert_same(found, small_dir, rides.STREAM_CLEAN_RIDES_SQL)
+    messages = topics.read(spark, jobs.RIDE_TOPICS)
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    sound = messages.join(quarantine, ["topic", "partition", "offset"], "left_anti")
+    assert 0 < quarantine.count() == messages.count() - sound.count()
+    assert sound.select("topic", "key", "value").distinct().count() == found.count()
+
+
+def test_reasons_of_malformed_messages(spark):
+    """The messages are made up: sound ones, and each kind of fault."""
+    sound = "1, 2019-01-01 10:00:00, 2019-01-01 10:10:00, 2, 1.5, 1, 161, 9.8"
+    cases = {sound: None, ", , , , , , , ": None, sound + ", ": "9 fields instead of 8", "1, 2": "2 fields instead of 8",
+             "": "1 fields instead of 8", None: "no value", sound.replace("161", "x"): "unreadable: PUlocationID",
+             sound.replace("10:10:00", "10:1").replace(" 2,", "  ,"): "unreadable: tpep_dropoff_datetime, passenger_count"}
+    frame = spark.createDataFrame([(value and value.encode(),) if value != "" else (b"",) for value in cases], "value binary")
+    assert [row[0] for row in frame.select(delimited_fault()).collect()] == list(cases.values())
