@@ -5,8 +5,9 @@ writes the whole result as Parquet (``--out``), which is what a scheduled run
 on a cluster would do.  A run whose data tests give an error verdict ends with a
 non-zero exit code.
 
-Two commands take other arguments:
+Three commands take other arguments:
 
+* ``python -m ridelake load CSV_FOLDER LOOKUP ROOT`` takes monthly files to published tables;
 * ``python -m ridelake ingest CSV URL TABLE`` loads a CSV file into a database table;
 * ``python -m ridelake stream NAME SOURCE CHECKPOINT`` runs a stream until it is stopped.
 """
@@ -26,6 +27,7 @@ from ridelake.plans import (
     conversions,
     ingest,
     monitoring,
+    publish,
     quality,
     refresh,
     staging,
@@ -92,6 +94,25 @@ def ingest_main(argv: list[str]) -> None:
     print(f"{rows} rows loaded into {args.table}")
 
 
+def load_main(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="ridelake load")
+    parser.add_argument("csv_folder", help="folder of monthly CSV files")
+    parser.add_argument("lookup", help="zone lookup in a Parquet file")
+    parser.add_argument("root", help="folder of the lake and of all published tables")
+    parser.add_argument("--services", default=",".join(publish.SERVICES), help="comma-separated services to load")
+    parser.add_argument("--year", type=int, help="year to load; default all")
+    parser.add_argument("--months", help="comma-separated months to load; default all")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master, app_name="ridelake-load")
+    months = [int(month) for month in args.months.split(",")] if args.months else None
+    report = publish.load_and_publish(spark, args.csv_folder, spark.read.parquet(args.lookup), args.root,
+                                      tuple(args.services.split(",")), args.year, months)
+    report.orderBy("service_type", "source_file").show(10_000, truncate=False)
+    if quality.run_failed(spark.table("data_test_report")):
+        sys.exit("data tests failed with an error verdict")
+
+
 def stream_main(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="ridelake stream")
     parser.add_argument("name", choices=sorted(STREAMS))
@@ -119,7 +140,7 @@ def stream_main(argv: list[str]) -> None:
         query.awaitTermination()
 
 
-COMMANDS = {"ingest": ingest_main, "stream": stream_main}
+COMMANDS = {"load": load_main, "ingest": ingest_main, "stream": stream_main}
 
 
 def main(argv: list[str] | None = None) -> None:

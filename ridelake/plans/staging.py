@@ -45,8 +45,8 @@ def dedupe_trips(raw: DataFrame, service: TripService) -> DataFrame:
     return first_per_key(with_vendor, keys, ascending_nulls_last([service.dropoff, *tie_break]))
 
 
-def stage_trips(raw: DataFrame, service: TripService) -> DataFrame:
-    """Staged green or yellow trips with the 22 staging columns."""
+def stage_trips(raw: DataFrame, service: TripService, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged green or yellow trips with the 22 staging columns, and raw columns to ``keep``."""
     d = dedupe_trips(raw, service)
     if service.has_trip_type:
         trip_type = F.col("trip_type").cast("int")
@@ -77,11 +77,12 @@ def stage_trips(raw: DataFrame, service: TripService) -> DataFrame:
         F.col("payment_type").cast("int").alias("payment_type"),
         payment_description("payment_type").alias("payment_type_description"),
         F.col("congestion_surcharge").cast(MONEY).alias("congestion_surcharge"),
+        *keep,
     )
 
 
-def stage_fhv(raw: DataFrame) -> DataFrame:
-    """Staged for-hire trips: six typed columns, every input row kept."""
+def stage_fhv(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged for-hire trips: six typed columns (and raw ones to ``keep``), every input row kept."""
     return raw.select(
         F.col("dispatching_base_num"),
         whole_number("PUlocationID", "int").alias("pickup_locationid"),
@@ -89,6 +90,7 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
         parse_time_text("pickup_datetime").alias("pickup_datetime"),
         parse_time_text("dropOff_datetime").alias("dropoff_datetime"),
         whole_number("SR_Flag", "int").alias("sr_flag"),
+        *keep,
     )
 
 
@@ -190,12 +192,17 @@ _GREEN_TIE_BREAK = [
 
 STG_GREEN_TRIPS_SQL = _staged_trips_sql("green_trips", "lpep", True, _GREEN_TIE_BREAK)
 
-STG_YELLOW_TRIPS_SQL = _staged_trips_sql(
-    "yellow_trips", "tpep", False,
-    ["passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID",
-     "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount",
-     "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge",
-     "source_file"])
+_YELLOW_TIE_BREAK = [
+    "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID",
+    "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount",
+    "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge",
+    "source_file"]
+
+STG_YELLOW_TRIPS_SQL = _staged_trips_sql("yellow_trips", "tpep", False, _YELLOW_TIE_BREAK)
+
+# Raw rows with a vendor; staging keeps those with rn = 1.
+RANKED_GREEN_SQL = _ranked_sql("green_trips", "lpep", _GREEN_TIE_BREAK)
+RANKED_YELLOW_SQL = _ranked_sql("yellow_trips", "tpep", _YELLOW_TIE_BREAK)
 
 
 def _whole_number_sql(col: str) -> str:

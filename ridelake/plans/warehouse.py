@@ -30,7 +30,7 @@ from ridelake.plans.marts import (
     build_monthly_zone_revenue,
     build_zone_pair_flows,
 )
-from ridelake.plans.quality import run_data_tests
+from ridelake.plans.quality import run_data_tests, run_failed
 from ridelake.plans.services import GREEN, YELLOW
 from ridelake.plans.staging import (
     STG_FHV_TRIPS_SQL,
@@ -77,35 +77,43 @@ def published_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/warehouse"
 
 
+def publish_models(warehouse: Warehouse, lookup: DataFrame, staged: dict[str, DataFrame]) -> BuiltModels:
+    """Publish every model; each one is built only from models already published.
+
+    ``staged`` holds the rows of the three staging models by name.
+    """
+    m: dict[str, DataFrame] = {}
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        m[name] = warehouse.publish(df, name, MODEL_MATERIALIZATION[name])
+        return m[name]
+
+    dim = publish("dim_zones", build_dim_zones(publish_lookup(warehouse, lookup)))
+    for name in ("stg_green_trips", "stg_yellow_trips", "stg_fhv_trips"):
+        publish(name, staged[name])
+    fact = publish("fact_trips", build_fact_trips(m["stg_green_trips"], m["stg_yellow_trips"], dim))
+    publish("fact_fhv_trips", build_fact_fhv_trips(m["stg_fhv_trips"], dim))
+    publish("monthly_zone_revenue", build_monthly_zone_revenue(fact))
+    return BuiltModels(warehouse, m)
+
+
 def build_models(spark: SparkSession, tables_dir: str, warehouse_root: str,
                  keep_staging: bool = False) -> BuiltModels:
-    """Publish every model; each one is built only from models already published.
+    """Publish every model from a folder of raw tables.
 
     With ``keep_staging`` the staging rows are written to the shared folder once and
     the views read them there, so that the core models, the size report and the data
     tests all reuse one computation.
     """
-    wh = Warehouse(spark, warehouse_root)
-
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, tables_dir, name)
 
-    m: dict[str, DataFrame] = {}
-
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        if keep_staging and MODEL_MATERIALIZATION[name] == "view":
-            df = written(df, name)
-        m[name] = wh.publish(df, name, MODEL_MATERIALIZATION[name])
-        return m[name]
-
-    dim = publish("dim_zones", build_dim_zones(publish_lookup(wh, read(tables.ZONES))))
-    green = publish("stg_green_trips", stage_trips(read(GREEN.table), GREEN))
-    yellow = publish("stg_yellow_trips", stage_trips(read(YELLOW.table), YELLOW))
-    fhv = publish("stg_fhv_trips", stage_fhv(read(tables.FHV)))
-    fact = publish("fact_trips", build_fact_trips(green, yellow, dim))
-    publish("fact_fhv_trips", build_fact_fhv_trips(fhv, dim))
-    publish("monthly_zone_revenue", build_monthly_zone_revenue(fact))
-    return BuiltModels(wh, m)
+    staged = {"stg_green_trips": stage_trips(read(GREEN.table), GREEN),
+              "stg_yellow_trips": stage_trips(read(YELLOW.table), YELLOW),
+              "stg_fhv_trips": stage_fhv(read(tables.FHV))}
+    if keep_staging:
+        staged = {name: written(rows, name) for name, rows in staged.items()}
+    return publish_models(Warehouse(spark, warehouse_root), read(tables.ZONES), staged)
 
 
 def model_size_report(spark: SparkSession, built: BuiltModels) -> DataFrame:
@@ -127,15 +135,20 @@ def build_warehouse_models(spark: SparkSession, tables_dir: str,
     built = build_models(spark, tables_dir, warehouse_root or published_root(spark),
                          keep_staging=True)
     report = model_size_report(spark, built)
+    grade_models(built, fail_on_error)
+    return report
+
+
+def grade_models(built: BuiltModels, fail_on_error: bool) -> DataFrame:
+    """Run the declared data tests and publish their verdicts as ``data_test_report``."""
     tests = run_data_tests(built.models["stg_green_trips"],
                            built.models["stg_yellow_trips"], built.models["dim_zones"])
     published = built.warehouse.publish_table(tests, "data_test_report")
-    failed = published.where("status = 'error'").limit(1).count() > 0
-    if failed:
+    if run_failed(published):
         log.warning("data tests: at least one error verdict; the build run is marked failed")
         if fail_on_error:
             raise RuntimeError("data tests failed with an error verdict")
-    return report
+    return published
 
 
 def _published_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
