@@ -25,6 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.plans import (
     analyses,
     conversions,
+    drift,
+    forecast,
     ingest,
     monitoring,
     publish,
@@ -34,7 +36,7 @@ from ridelake.plans import (
     warehouse,
 )
 from ridelake.session import build_session
-from ridelake.streaming import jobs, rides
+from ridelake.streaming import jobs, lateness, rides
 from ridelake.streaming.topics import FolderTopics, KafkaTopics
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -54,6 +56,9 @@ JOBS: dict[str, Job] = {
     "daily_trips_by_service": monitoring.daily_trips_by_service,
     "duplicate_trip_keys": monitoring.duplicate_trip_keys,
     "late_file_rows": monitoring.late_file_rows,
+    "monthly_schema_drift": drift.monthly_schema_drift,
+    "ride_lateness": lateness.ride_lateness,
+    "forecast_zone_demand": forecast.forecast_zone_demand,
     "base_monthly_activity": analyses.base_monthly_activity,
     "top_pickup_zones": analyses.top_pickup_zones,
     "longest_trip_per_day": analyses.longest_trip_per_day,

@@ -95,17 +95,17 @@ def message_text(value: Column | str = "value") -> Column:
 
 # ---------------------------------------------------------------- delimited
 
-def decode_delimited(messages: DataFrame, value: str = "value") -> DataFrame:
+def decode_delimited(messages: DataFrame, value: str = "value", keep: list[str] = MESSAGE_ID) -> DataFrame:
     """Split each message on ', ' and type token i as field i.
 
     Short messages give NULL for the missing fields, extra tokens are
-    ignored, and an empty or unreadable token only nulls its own field.
+    ignored, and an empty or unreadable token only nulls its own field.  Columns to
+    ``keep`` come first, where the messages have them.
     """
     tokens = F.split(message_text(value), DELIMITER)
     typed = [typed_from_text(F.get(tokens, i), t).alias(name)
              for i, (name, t) in enumerate(DELIMITED_FIELDS)]
-    keep = [c for c in MESSAGE_ID if c in messages.columns]
-    return messages.select(*keep, *typed)
+    return messages.select(*[c for c in keep if c in messages.columns], *typed)
 
 
 def delimited_fault(value: str = "value") -> Column:
@@ -158,7 +158,7 @@ def _json_time(raw: Column) -> Column:
     return parse_time_text(inner)
 
 
-def decode_ride_json(messages: DataFrame, value: str = "value") -> DataFrame:
+def decode_ride_json(messages: DataFrame, value: str = "value", keep: list[str] = MESSAGE_ID) -> DataFrame:
     """Decode JSON ride objects into the eighteen typed ride fields.
 
     The object is read with every field as text (a nested value keeps its
@@ -188,8 +188,7 @@ def decode_ride_json(messages: DataFrame, value: str = "value") -> DataFrame:
         else:
             c = typed_from_text(raw, type_name)
         out.append(c.alias(name))
-    keep = [c for c in MESSAGE_ID if c in messages.columns]
-    return parsed.select(*keep, *out)
+    return parsed.select(*[c for c in keep if c in messages.columns], *out)
 
 
 def _decimal_text(c: Column) -> Column:
