@@ -12,6 +12,7 @@ import re
 import struct
 from itertools import islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 WHITE_RUN = re.compile(r"\s\s")
@@ -19,7 +20,9 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # A word of Latin letters and what follows it.  The encoding always cuts between letters and
 # ASCII marks, so words are encoded once, whatever marks stand behind them.
 WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~][\x00-\U0010FFFF]*)")
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 CACHE_PIECES = 400_000
+WORDS_AT_ONCE = 4096
 
 
 def pieces_of(text: str) -> list[str]:
@@ -41,17 +44,34 @@ class WordCache:
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (encoding.ids for encoding in found)]
 
+    def ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters, each with a space before it.
+
+        Many are encoded as one text, in which every word starts at a token with a space.
+        """
+        found = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            data = self.ids_of([" " + " ".join(words[start:start + WORDS_AT_ONCE])])[0]
+            starts = 4 * np.flatnonzero(self.after_space[np.frombuffer(data, "<u4")])
+            found += [data[first:end] for first, end in zip(starts.tolist(), [*starts[1:].tolist(), len(data)])]
+        return found
+
     def learn(self, pieces: set[str]) -> None:
         """Add pieces that aren't known yet."""
-        marked = {piece: found.groups() for piece in pieces if (found := WORD_AND_MARKS.fullmatch(piece))}
-        plain = (pieces - marked.keys()) | ({word for word, _ in marked.values()} - self.known.keys())
-        plain = list(plain)
-        self.known.update(zip(plain, self.ids_of([" " + piece for piece in plain])))
+        words = {piece for piece in pieces if LETTERS.fullmatch(piece)}
+        marked = {piece: found.groups() for piece in pieces - words if (found := WORD_AND_MARKS.fullmatch(piece))}
+        others = list(pieces - words - marked.keys())
+        self.known.update(zip(others, self.ids_of([" " + piece for piece in others])))
+        words = list(words | ({word for word, _ in marked.values()} - self.known.keys()))
+        self.known.update(zip(words, self.ids_of_words(words)))
         marks = list({rest for _, rest in marked.values()})
         rests = dict(zip(marks, self.ids_of(marks)))
         self.known.update((piece, self.known[word] + rests[rest]) for piece, (word, rest) in marked.items())
