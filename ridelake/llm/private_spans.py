@@ -30,7 +30,7 @@ STRICT = {
 LOOSE = {
     "email": r"[^\s@()\[\]]{1,64}+\s?(?:@|[(\[]at[)\]])\s?[^\s@]{3,255}",
     "phone": r"(?:(?<![0-9])|\G)\(?[0-9]{2,5}[)./\x20-]{1,2}[0-9][0-9./\x20-]{4,16}[0-9]",
-    "secret": r"(?:(?<![A-Za-z0-9_+/=-])|\G)[A-Za-z0-9_+/=-]{20,512}+",
+    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+",
 }
 KINDS = ["email", "ip", "card", "phone", "secret"]
 NAMED_SECRET = r"(?i)(?:token|secret|password|passwd|key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?$"

@@ -99,5 +99,13 @@ def test_a_named_secret_without_other_candidates(spark):
     assert [(s.kind, s.start, s.end) for s in private_spans.find_private_spans(docs).first().spans] == [("secret", 9, 41)]
 
 
+def test_long_secrets_are_one_span_each(spark):
+    """The keys are made up."""
+    sizes = {1: 520, 2: 5_000, 3: 2_000_000}
+    docs = spark.createDataFrame([(i, f'token = "{"0a1b" * (size // 4)}"') for i, size in sizes.items()], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in private_spans.find_private_spans(docs).collect()}
+    assert found == {i: [(9, 9 + size)] for i, size in sizes.items()}
+
+
 def test_empty_table(spark, monkeypatch):
     assert reported(spark, monkeypatch, spark.createDataFrame([], "doc_id long, text string")) == []
