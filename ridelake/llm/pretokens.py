@@ -11,6 +11,7 @@ import os
 import re
 import struct
 from itertools import islice
+from operator import add
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,6 +22,7 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # ASCII marks, so words are encoded once, whatever marks stand behind them.
 WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~][\x00-\U0010FFFF]*)")
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+CLOSING_MARKS = ".,;:!?"
 CACHE_PIECES = 400_000
 WORDS_AT_ONCE = 4096
 
@@ -66,15 +68,27 @@ class WordCache:
 
     def learn(self, pieces: set[str]) -> None:
         """Add pieces that aren't known yet."""
-        words = {piece for piece in pieces if LETTERS.fullmatch(piece)}
-        marked = {piece: found.groups() for piece in pieces - words if (found := WORD_AND_MARKS.fullmatch(piece))}
-        others = list(pieces - words - marked.keys())
+        whole, others, marked, starts, rests = [], [], [], [], []
+        for piece in pieces:
+            word = piece.rstrip(CLOSING_MARKS)
+            if not (word.isascii() and word.isalpha() or LETTERS.fullmatch(word)):
+                found = WORD_AND_MARKS.fullmatch(piece)
+                if not found:
+                    others.append(piece)
+                    continue
+                word = found[1]
+            if len(word) == len(piece):
+                whole.append(piece)
+            else:
+                marked.append(piece)
+                starts.append(word)
+                rests.append(piece[len(word):])
         self.known.update(zip(others, self.ids_of([" " + piece for piece in others])))
-        words = list(words | ({word for word, _ in marked.values()} - self.known.keys()))
+        words = list(set(starts).difference(self.known, whole)) + whole
         self.known.update(zip(words, self.ids_of_words(words)))
-        marks = list({rest for _, rest in marked.values()})
-        rests = dict(zip(marks, self.ids_of(marks)))
-        self.known.update((piece, self.known[word] + rests[rest]) for piece, (word, rest) in marked.items())
+        marks = list(set(rests))
+        ids_of_marks = dict(zip(marks, self.ids_of(marks)))
+        self.known.update(zip(marked, map(add, map(self.known.__getitem__, starts), map(ids_of_marks.__getitem__, rests))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null is empty."""
