@@ -23,7 +23,7 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~][\x00-\U0010FFFF]*)")
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 CLOSING_MARKS = ".,;:!?"
-CACHE_PIECES = 400_000
+CACHE_PIECES = 700_000
 WORDS_AT_ONCE = 4096
 
 
@@ -36,7 +36,7 @@ def pieces_of(text: str) -> list[str]:
 class WordCache:
     """Encodes texts, with the ids of pieces met lately at hand.
 
-    When 400,000 pieces have come in, they become the older half of the cache; pieces
+    When 700,000 pieces have come in, they become the older half of the cache; pieces
     of that half which are met again move to the newer one, the others are forgotten.
     """
 
