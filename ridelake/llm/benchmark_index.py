@@ -80,7 +80,8 @@ def phrase_matches(index: PassageIndex, size: int = PASSAGE_WORDS) -> DataFrame:
     An item with fewer words must occur whole.  Returns ``row``, ``item_id``,
     ``first`` and ``last`` position.
     """
-    places = (index.postings.join(bounded_broadcast(anchors(index, size), name="rarest words"), "term")
+    rarest = written(anchors(index, size), "anchors")
+    places = (index.postings.join(bounded_broadcast(rarest, name="rarest words"), "term")
               .select("row", "item", (F.col("pos") - F.col("at")).alias("shift")).distinct())
     wanted = (places.join(index.items, "item")
               .select("row", "item", "item_id", "shift", "at", "term", "n_terms", (F.col("shift") + F.col("at")).alias("pos")))

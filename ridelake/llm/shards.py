@@ -138,10 +138,13 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, tasks_per_shard: int = 8) -> None:
-    """Write whole documents to ``folder``, one subfolder ``shard=N`` for each shard."""
-    plan = group_shards(sizes_of(docs), shards)
-    rows = docs.withColumn("shard_group", group_of(text_order()))
-    (rows.join(F.broadcast(plan), F.col("shard_group") == F.col("group")).drop("shard_group", "group")
+    """Write whole documents to ``folder``, one subfolder ``shard=N`` for each shard.
+
+    All columns are kept, but for one named ``shard``, which gives way to the new number.
+    """
+    plan = group_shards(sizes_of(docs), shards).toDF("__group", "__shard")
+    rows = docs.withColumn("__group", group_of(text_order()))
+    (rows.join(F.broadcast(plan), "__group").withColumn("shard", F.col("__shard")).drop("__group", "__shard")
      .repartition(shards * tasks_per_shard, "shard", F.pmod(F.xxhash64("doc_id"), F.lit(tasks_per_shard)))
      .write.partitionBy("shard").parquet(folder))
 

@@ -37,6 +37,7 @@ END_WORD = b"\n"
 DISCOUNTS = (0.6, 0.7, 0.8)
 STRENGTHS = (1.0, 1.0, 1.0)
 BASE_COUNT = 0.1
+RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def letter_classes() -> np.ndarray:
@@ -311,14 +312,15 @@ def score_texts(docs: DataFrame, training: DataFrame, passes: int = 6, kept: int
     Needs ``text``; other columns of ``docs`` are returned beside ``n_tokens`` (with the
     end), ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score``
     (log10 probability under smoothed single-word counts) and ``score`` (under the
-    model).  A null text is empty and has only its end.
+    model).  A null text is empty and has only its end.  Columns of ``docs`` with one of
+    these names give way to the new ones.
     """
     volume = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = min(MOST_BUCKETS, volume // BUCKET_BYTES + 4)
     counts = count_words(training, buckets)
     history = fit_totals(counts, passes)
     totals = history[-1]
-    names = [name for name in docs.columns if name != "text"]
+    names = [name for name in docs.columns if name.lower() not in ("text", *RESULTS)]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -373,7 +375,7 @@ def score_texts(docs: DataFrame, training: DataFrame, passes: int = 6, kept: int
         base = sums[1] - sizes * np.log10(totals.tokens + BASE_COUNT * (totals.words + 1))
         results = [sizes, sums[2].astype(np.int64), np.full(len(sizes), totals.tokens), base, sums[0]]
         table = rows.combine_chunks()
-        for name, value in zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), results):
+        for name, value in zip(RESULTS, results):
             table = table.append_column(name, pa.array(value))
         yield from table.to_batches()
 

@@ -59,5 +59,14 @@ def test_text_that_fills_most_of_the_table(spark, scratch):
     assert {r.doc_id: r.shard for r in written.collect()} == {r.doc_id: r.shard for r in got}
 
 
+def test_columns_named_like_the_shards(spark, scratch):
+    rows = [(i, f"text {i}", "g", -1) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, group string, shard int")
+    shards.write_shards(docs, scratch, 4)
+    written = spark.read.parquet(scratch)
+    assert sorted(map(tuple, written.select("doc_id", "text", "group").collect())) == [r[:3] for r in rows]
+    assert {r.shard for r in written.collect()} == {0, 1, 2, 3}
+
+
 def test_empty_table(spark):
     assert shards.shard_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []

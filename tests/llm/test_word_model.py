@@ -93,3 +93,9 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id long, text string, score_name string")
     got = word_model.score_texts(some, docs).collect()
     assert sorted((r.doc_id, r.score_name, r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(1, "x", 3, 0, 0), (2, "y", 1, 0, 0)]
+
+
+def test_columns_named_like_the_results(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 7)], "doc_id long, text string, score string, N_TOKENS int")
+    got = word_model.score_texts(docs, docs).collect()
+    assert [(r.doc_id, r.n_tokens, r.score < 0) for r in got] == [(1, 3, True)]
