@@ -50,7 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each result is stored before the next starts."""
+    """Apply all stages to the table ``documents``; each result is stored before the next starts.
+
+    Null, empty and blank texts fail the quality rules.  Of repeated rows one stays, which
+    the mix may take more than once.  Texts are processed whole, whatever their length, and
+    further columns pass through.  An empty table gives an empty result.
+    """
     docs = documents(spark, folder)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
