@@ -64,8 +64,11 @@ class MonthlyRevenueMart:
         return tables.read_table(self.spark, self.tables_dir, name)
 
     def _touched_months(self, service: TripService, files: list[str]) -> list[dt.datetime]:
-        """First days of the months in which the files' trips were picked up."""
-        months = (self._raw(service.table).where(F.col("source_file").isin(files))
+        """First days of the months in which the files' trips were picked up.
+
+        Staging drops trips without a vendor, so these touch no month.
+        """
+        months = (self._raw(service.table).where(F.col("source_file").isin(files) & F.col("VendorID").isNotNull())
                   .select(month_start(service.pickup).alias("month")).distinct().collect())
         return sorted(r.month for r in months if r.month is not None)
 

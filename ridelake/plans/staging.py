@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridelake import tables
 from ridelake.functions import parse_time_text, payment_description, surrogate_key, whole_number
 from ridelake.operators.dedupe import ascending_nulls_last, first_per_key
+from ridelake.operators.joins import bounded_broadcast
 from ridelake.plans.services import GREEN, YELLOW, TripService
 
 MONEY = "decimal(38,9)"
@@ -146,7 +147,7 @@ def stg_trips_trial_run(spark: SparkSession, tables_dir: str, n: int = 100,
                 .select(F.col("VendorID").alias("__vendor"), F.col(GREEN.pickup).alias("__pickup"))
                 .distinct().limit(n))
         same = (F.col("VendorID") == F.col("__vendor")) & F.col(GREEN.pickup).eqNullSafe(F.col("__pickup"))
-        raw = raw.join(F.broadcast(keys), same, "left_semi")
+        raw = raw.join(bounded_broadcast(keys, name="trial keys"), same, "left_semi")
     staged = stage_trips(raw, GREEN)
     return trial_run(staged, n, enabled)
 

@@ -52,6 +52,21 @@ def test_month_whose_trips_vanish_is_cleared(spark, small_dir, scratch):
     assert rows_of(both.collect()) == rows_of(whole.collect())
 
 
+def test_trips_without_a_vendor_touch_no_month(spark, small_dir, scratch):
+    """A made-up second file holds only a trip that staging drops."""
+    for name in (tables.ZONES, tables.GREEN):
+        tables.read_table(spark, small_dir, name).write.parquet(f"{scratch}/{name}.parquet")
+    trip = (tables.read_table(spark, small_dir, tables.YELLOW).where("VendorID = 1").limit(1)
+            .withColumn("PULocationID", F.lit(161).cast("long")).withColumn("DOLocationID", F.lit(161).cast("long")))
+    dropped = trip.withColumn("VendorID", F.lit(None).cast("long")).withColumn("source_file", F.lit("b"))
+    trip.withColumn("source_file", F.lit("a")).union(dropped).write.parquet(f"{scratch}/{tables.YELLOW}.parquet")
+    mart = MonthlyRevenueMart(spark, scratch, f"{scratch}/mart")
+    assert mart.refresh(["a"]).count() == 1
+    before = {path: time for path, time in stored_files(mart).items() if "service_type=" in path}
+    assert mart.refresh(["b"]).count() == 1
+    assert before and before.items() <= stored_files(mart).items()
+
+
 def test_filters_reach_the_scan(spark, small_dir, scratch):
     mart = MonthlyRevenueMart(spark, small_dir, scratch)
     rows = mart._month_rows(YELLOW, ["yellow_tripdata_2019-02.csv.gz"], [dt.datetime(2019, 2, 1)])
