@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves = written(ends.groupBy(F.col("a").alias("node")).agg(F.min(place("b")).alias("first"))
                         .select("node", F.least("first", place("node"))["to"].alias("to")), "moves")
         for end in ("a", "b"):
-            links = links.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
+            links = links.join(moves.withColumnRenamed("node", end).hint("merge"), end).drop(end).withColumnRenamed("to", end)
         links = written(distinct_links(links), "links")
         rounds.append(moves)
     groups = links.coalesce(1).mapInArrow(joined, "node long, to long")
@@ -40,10 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Going back, each node ends up where the node that it moved to went.
         for moves in reversed(rounds):
             later = groups.select(F.col("node").alias("to"), F.col("to").alias("last"))
-            groups = moves.join(later, "to", "left").select("node", F.coalesce("last", "to").alias("to"))
+            groups = moves.join(later.hint("merge"), "to", "left").select("node", F.coalesce("last", "to").alias("to"))
         groups = written(groups, "groups")
     smallest = groups.groupBy("to").agg(F.min("node").alias("component"))
-    return groups.join(smallest, "to").select("node", "component")
+    return groups.join(smallest.hint("merge"), "to").select("node", "component")
 
 
 def distinct_links(links: DataFrame) -> DataFrame:

@@ -79,14 +79,15 @@ def close_links(prints: DataFrame) -> DataFrame:
     halves = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(half)) for half in _HALVES])
     index = prints.select("fingerprint", F.posexplode(halves).alias("bit", "half"))
     shared = index.groupBy("bit", "half").agg(F.count("*").alias("size")).where("size > 1")
-    entries = written(index.join(shared, ["bit", "half"]), "halves")
+    # Spark judges the index by the size of its 64 times smaller source and would broadcast it.
+    entries = written(index.join(shared.hint("merge"), ["bit", "half"]), "halves")
 
     few = entries.where(F.col("size") <= CROWDED)
     left, right = few.withColumnRenamed("fingerprint", "a"), few.drop("size").withColumnRenamed("fingerprint", "b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     # Equal halves meet under each of their bits: one of these is enough.
     once = (F.col("bit") % HALF_BITS == 0) | F.expr("shiftrightunsigned(a ^ b, bit) & 1 = 1")
-    verified = left.join(right, ["bit", "half"]).where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= 2) & once)
+    verified = left.join(right.hint("merge"), ["bit", "half"]).where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= 2) & once)
 
     crowded = entries.where(F.col("size") > CROWDED).select("fingerprint").distinct()
     around = F.array("fingerprint", *[F.col("fingerprint").bitwiseXOR(F.lit(bit)) for bit in _BITS])
@@ -102,17 +103,18 @@ def mark_close_fingerprints(docs: DataFrame) -> DataFrame:
     Needs ``doc_id`` and ``text``; other columns are ignored.  ``component_id`` is the
     smallest id that a row reaches over links of two bits or less.  Null and blank texts
     have fingerprint zero and are linked like all others.  Very long texts are read whole.
+    Tables are joined by shuffles alone, so none passes through the driver.
     Null ids count as larger than all others; a group without any other id has a null one.
     Repeated rows are returned as often as they occur; an empty table gives no rows.
     """
     rows = written(fingerprints(docs), "fingerprints")
     prints = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "first-ids")
     groups = connected_components(close_links(prints.select("fingerprint")))
-    grouped = (prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = (prints.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = written(grouped.join(smallest, "component").select("fingerprint", "component_id"), "named-fingerprints")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = written(grouped.join(smallest.hint("merge"), "component").select("fingerprint", "component_id"), "named-fingerprints")
+    return rows.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,15 @@ def test_tables_with_odd_rows(spark, odd_dir):
 
 def test_empty_table(spark):
     assert marked(spark.createDataFrame([], SCHEMA)) == []
+
+
+def test_no_table_is_sent_through_the_driver(spark):
+    """With broadcasts of a few bytes at most, any broadcast table would fail the job."""
+    rows = [(i, f"some words that texts share {i % 40}") for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8")
+    try:
+        found = marked(frame)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == groups_by_hand([(doc_id, fingerprint_by_hand(text)) for doc_id, text in rows])
