@@ -194,7 +194,7 @@ def decode_ride_json(messages: DataFrame, value: str = "value", keep: list[str]
 def _decimal_text(c: Column) -> Column:
     """Exact decimal text without trailing zeros ('0.910000000' -> '0.91')."""
     s = c.cast("string")
-    return F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(F.contains(s, F.lit(".")), F.rtrim(F.rtrim(s, F.lit("0")), F.lit("."))).otherwise(s)
 
 
 def encode_ride_json(rides: DataFrame, times_as_lists: bool = True,

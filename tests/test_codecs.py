@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of
+from ridelake.streaming import codecs
 from ridelake.streaming import rides
 from ridelake.streaming.codecs import (
     DELIMITED_FIELDS,
@@ -151,3 +152,10 @@ def test_json_of_wrong_types_gives_nulls(spark):
     rows = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "offset long, value string")
     got = decode_ride_json(rows).orderBy("offset").collect()
     assert [(r.vendor_id, r.store_and_fwd_flag, r.pu_location_id) for r in got] == list(cases.values())
+
+
+def test_decimal_text_is_cut_without_patterns(spark):
+    rows = spark.sql("SELECT * FROM VALUES (CAST('100.000' AS DECIMAL(9, 3)), CAST('100' AS DECIMAL(9, 0))), (-0.500, 0), (NULL, NULL) AS t(a, b)")
+    texts = rows.select(codecs._decimal_text(F.col("a")).alias("a"), codecs._decimal_text(F.col("b")).alias("b"))
+    assert [tuple(r) for r in texts.collect()] == [("100", "100"), ("-0.5", "0"), (None, None)]
+    assert "regexp" not in texts._jdf.queryExecution().optimizedPlan().toString()
