@@ -48,18 +48,17 @@ def daily_trips_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _trip_key_repeats(raw: DataFrame, label: str, pickup: str) -> DataFrame:
     """Keys held by several raw rows, with their row and distinct-row counts.
 
-    Repeated keys are found from their two columns alone.  Only their rows are then
-    grouped whole: exact repeats collapse on each map task, and the shuffle hashes
-    the full row, so even a key shared by a huge number of different rows spreads
-    over many tasks.  The second grouping, by key, sees one small row per distinct
-    trip row and aggregates partially too.
+    Every row travels as its key and a 128-bit hash of all its columns, so whole trips
+    are never shuffled.  Exact repeats collapse on each map task, and the first shuffle
+    spreads even a key shared by a huge number of different rows over many tasks.  The
+    second grouping, by key, aggregates partially too.
     """
     keys = ["VendorID", pickup]
-    repeated = (raw.groupBy(F.col("VendorID").alias("__vendor"), F.col(pickup).alias("__pickup"))
-                   .agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1"))
-    same = (F.col("VendorID") == F.col("__vendor")) & F.col(pickup).eqNullSafe(F.col("__pickup"))
-    with_vendor = raw.join(repeated, same, "left_semi")
-    per_row = with_vendor.groupBy(*with_vendor.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    # Hashes skip nulls, so which columns are null is hashed as well.
+    content = [*[F.isnull(f"`{c}`") for c in raw.columns], *[F.col(f"`{c}`") for c in raw.columns]]
+    hashed = raw.where(F.col("VendorID").isNotNull()).select(
+        *keys, *[F.xxhash64(F.lit(seed), *content).alias(f"__hash{seed}") for seed in (1, 2)])
+    per_row = hashed.groupBy(*hashed.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = (per_row.groupBy(*keys)
                       .agg(F.sum("__copies").cast("bigint").alias("rows"),
                            F.count(F.lit(1)).alias("distinct_rows"))

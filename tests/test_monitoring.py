@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of
 from ridelake import tables
-from ridelake.plans import drift
+from ridelake.plans import drift, monitoring
 from ridelake.streaming import lateness
 
 
@@ -76,3 +76,14 @@ def test_text_kinds(spark):
     found = drift.schema_drift(spark.createDataFrame(rows, "source_file string, id string")).collect()
     assert {row.source_file: row.kind for row in found} == {file: kind for file, (_, kind) in cases.items()}
     assert {row.source_file for row in found if not row.changed} == {"a", "g", "h"}
+
+
+def test_repeated_keys_shuffle_no_whole_trips_and_tell_nulls_apart(spark, scratch):
+    schema = "VendorID long, lpep_pickup_datetime timestamp_ntz, a long, b long"
+    time = dt.datetime(2020, 1, 1)
+    rows = [(1, time, 5, None), (1, time, None, 5), (1, time, None, 5), (2, time, 1, 1), (None, time, 1, 1), (None, time, 1, 1),
+            (3, None, 7, 7), (3, None, 7, 7)]
+    found = monitoring._trip_key_repeats(spark.createDataFrame(rows, schema), "Green", "lpep_pickup_datetime")
+    assert {tuple(r)[1:] for r in found.collect()} == {(1, time, 3, 2), (3, None, 2, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Join" in line or "Aggregate" in line and " a#" in line for line in plan.splitlines())
