@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from ridelake.operators import dedupe
 from ridelake.plans import analyses, conversions, monitoring, quality, warehouse
 from ridelake.plans.facts import build_fact_trips
 from ridelake.plans.services import GREEN, YELLOW
@@ -40,6 +41,24 @@ def test_dedupe_limits_rows_before_the_shuffle(spark, small_dir):
     assert "Filter" in plan and "isnotnull(VendorID" in plan
 
 
+def test_dedupe_sorts_no_whole_file(spark, small_dir):
+    plan = plan_of(stage_trips(tables.read_table(spark, small_dir, YELLOW.table), YELLOW))
+    tree = plan.split("\n\n")[0]
+    reading = tree[tree.rindex("Exchange"):]
+    assert "Scan parquet" in reading and "Sort" not in reading
+
+
+def test_dedupe_limits_a_crowded_key_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 1000)
+    # Made-up rows: 5000 share key 0 and 5000 have a key of their own, one of them null.
+    rows = spark.range(10_000).selectExpr("nullif(greatest(id - 4999, 0), 7) AS key", "10000 - id AS place")
+    first = dedupe.first_per_key(rows, ["key"], dedupe.ascending_nulls_last(["place"]))
+    tree = plan_of(first).split("\n\n")[0]
+    assert "WindowGroupLimit" in tree[tree.rindex("Exchange"):]
+    expected = {(None if key == 7 else key): 5001 - key for key in range(5001)}
+    assert first.count() == len(expected) and dict(first.collect()) == expected
+
+
 def test_day_filter_reaches_the_scan(spark, small_dir):
     plan = plan_of(analyses.trips_on_day(spark, small_dir))
     assert "PushedFilters: [IsNotNull(lpep_pickup_datetime), GreaterThanOrEqual(lpep_pickup_datetime" in plan
